@@ -38,15 +38,17 @@ def store_snapshot(silver: DataFrame, offset_days: int = 0,
     seen later are absent. With ``with_label``, ``churned`` is 1 when the
     store has no clean line after ``asof``.
     """
-    asof = _cutoff(silver, offset_days)
-    upto = F.col("order_date") <= asof
-    agg = (silver.groupBy("store_id")
+    # The cutoff is projected first: a scalar subquery may not sit inside an
+    # aggregate's arguments.
+    upto = F.col("order_date") <= F.col("__asof")
+    agg = (silver.withColumn("__asof", _cutoff(silver, offset_days))
+           .groupBy("store_id")
            .agg(F.count(F.when(upto, F.lit(1))).alias("order_count"),
                 F.sum(F.when(upto, F.col("revenue"))).alias("lifetime_spend"),
                 F.max(F.when(upto, F.col("order_date"))).alias("__last_upto"),
-                F.max("order_date").alias("__last_any"))
-           .where(F.col("order_count") > 0)
-           .withColumn("asof", asof))
+                F.max("order_date").alias("__last_any"),
+                F.max("__asof").alias("asof"))
+           .where(F.col("order_count") > 0))
     cols = [
         F.col("store_id"), F.col("asof"), F.col("order_count"),
         F.col("lifetime_spend"),

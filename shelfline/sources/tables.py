@@ -33,7 +33,8 @@ def write_table(df: DataFrame, name: str, database: str | None = None) -> DataFr
     spark = df.sparkSession
     ensure_database(spark, database)
     target = qualified(name, database)
-    spark.sql(f"DROP VIEW IF EXISTS {target}")
+    if _is_view(spark, name, database):
+        spark.sql(f"DROP VIEW {target}")
     df.write.mode("overwrite").format("parquet").saveAsTable(target)
     return spark.table(target)
 
@@ -57,10 +58,9 @@ def publish_view(spark: SparkSession, sql_text: str, name: str,
 
 
 def _is_view(spark: SparkSession, name: str, database: str | None) -> bool:
-    for t in spark.catalog.listTables(database):
-        if t.name == name:
-            return t.tableType == "VIEW"
-    return False
+    if not spark.catalog.tableExists(name, database):
+        return False
+    return spark.catalog.getTable(qualified(name, database).replace("`", "")).tableType == "VIEW"
 
 
 def storage_root(spark: SparkSession, kind: str) -> str:

@@ -31,7 +31,7 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -51,7 +51,7 @@ def _norm(v):
 def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(None if (x is pd.NaT) else _norm(x) for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return out
 
 
