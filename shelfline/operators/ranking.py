@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this is ranked by the range-partitioned path.
 DEFAULT_HOT_KEY_ROWS = 5_000_000
+# A global order over at most this many rows is one window task.
+SMALL_GLOBAL_ROWS = 2_000_000
 # At most this many hot keys are routed (the list is broadcast as a set).
 MAX_HOT_KEYS = 10_000
 NULL_SALT_BUCKETS = 1024
@@ -106,14 +108,18 @@ def global_rank(df: DataFrame, order: list, out: str,
                 partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row in the order ``order``.
 
-    A window with no partition would sort everything in one task; this
-    range-partitions the sort instead and offsets each partition by the row
+    Inputs proven small by a count use one ordered window. Larger ones would
+    sort everything in one task that way; instead this range-partitions the sort instead and offsets each partition by the row
     counts of the partitions before it. Rows equal in ``order`` get distinct
     consecutive positions in an unspecified order.
     """
     spark = df.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if df.count() <= SMALL_GLOBAL_ROWS:
+        # The count bounds the single task's work; no layout to pin down.
+        w = Window.orderBy(*order_cols)
+        return df.withColumn(out, F.row_number().over(w).cast("long"))
     laid_out = (df.withColumn(_TIE, F.monotonically_increasing_id())
                 .repartitionByRange(partitions, *order_cols, F.col(_TIE))
                 .sortWithinPartitions(*order_cols, F.col(_TIE))

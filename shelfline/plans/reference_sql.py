@@ -22,11 +22,20 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name != "cleansing_ctes.sql")
 
 
-def reference_sql(name: str) -> str:
-    """Self-contained DuckDB text for question ``name``."""
+def with_cleansing(body: str) -> str:
+    """Prefix ``body`` with the cleansing relations.
+
+    ``body`` is either a final SELECT or further CTEs starting with ','
+    followed by the final SELECT.
+    """
     ctes = "\n".join(line for line in _read("cleansing_ctes").splitlines()
                      if not line.startswith("--"))
-    body = _read(name).strip()
+    body = body.strip()
     if body.startswith(","):
         return f"WITH {ctes}{body}"
     return f"WITH {ctes}\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    """Self-contained DuckDB text for question ``name``."""
+    return with_cleansing(_read(name))

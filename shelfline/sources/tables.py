@@ -85,3 +85,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
     return path.rstrip("/")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def source_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
+    """A short id of a landed table's files (path, sizes, modification times).
+
+    Artefacts derived from the table (saved models) are stored under it, so a
+    changed input never reuses a model fitted on different data.
+    """
+    import hashlib
+
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    p, fs = _hadoop_path(spark, path)
+    parts = [path]
+    statuses = fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]
+    for st in statuses:
+        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
