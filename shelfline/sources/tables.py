@@ -19,6 +19,10 @@ def qualified(name: str, database: str | None = None) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
 
 
+def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:
+    return spark.catalog.tableExists(f"{database}.{name}" if database else name)
+
+
 def ensure_database(spark: SparkSession, database: str | None) -> None:
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -51,14 +55,14 @@ def publish_view(spark: SparkSession, sql_text: str, name: str,
     """Create or replace a catalog view defined by ``sql_text``."""
     ensure_database(spark, database)
     target = qualified(name, database)
-    if spark.catalog.tableExists(name, database) and not _is_view(spark, name, database):
+    if table_exists(spark, name, database) and not _is_view(spark, name, database):
         spark.sql(f"DROP TABLE {target}")
     spark.sql(f"CREATE OR REPLACE VIEW {target} AS {sql_text}")
     return spark.table(target)
 
 
 def _is_view(spark: SparkSession, name: str, database: str | None) -> bool:
-    if not spark.catalog.tableExists(name, database):
+    if not table_exists(spark, name, database):
         return False
     return spark.catalog.getTable(qualified(name, database).replace("`", "")).tableType == "VIEW"
 
