@@ -79,10 +79,8 @@ def rejection_reason(rules: list[tuple[str, Column]] | None = None) -> Column:
     return expr
 
 
-def typed_lines(bronze: DataFrame) -> DataFrame:
-    """Typed and normalised view of Bronze lines; other columns pass through."""
-    return bronze.withColumns({
-        "order_id": blank_to_null("order_id"),
+def _typed_values(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({
         "order_date": parse_order_date("order_date"),
         "store_id": normalize_code("store_id"),
         "sku": normalize_code("sku"),
@@ -91,16 +89,24 @@ def typed_lines(bronze: DataFrame) -> DataFrame:
     })
 
 
+def typed_lines(bronze: DataFrame) -> DataFrame:
+    """Typed and normalised view of Bronze lines; other columns pass through."""
+    return _typed_values(bronze.withColumn("order_id", blank_to_null("order_id")))
+
+
 def classify(bronze: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
     """Typed lines with their duplicate rank ``rn`` and ``rejection_reason``.
 
     ``hot_key_rows``: order ids with more lines than this are ranked by the
     skew-proof path; ``None`` uses the library default.
     """
-    typed = typed_lines(bronze)
-    ranked = rank_within_key(typed, key="order_id", order=list(ARRIVAL_ORDER),
+    # Only the id is needed to rank; the other fields are parsed after the
+    # rank's shuffle, so parsing runs at the shuffle's full parallelism even
+    # when the landed files are few and large.
+    keyed = bronze.withColumn("order_id", blank_to_null("order_id"))
+    ranked = rank_within_key(keyed, key="order_id", order=list(ARRIVAL_ORDER),
                              out="rn", hot_key_rows=hot_key_rows)
-    return ranked.withColumn("rejection_reason", rejection_reason())
+    return _typed_values(ranked).withColumn("rejection_reason", rejection_reason())
 
 
 def silver_sales(classified: DataFrame) -> DataFrame:

@@ -51,7 +51,11 @@ def _window_rank(df: DataFrame, key: str, order: list[str], out: str,
 
 
 def _hot_keys(df: DataFrame, key: str, hot_key_rows: int) -> list:
-    fraction = 1.0 if hot_key_rows < 100_000 else min(1.0, 2_000_000 / hot_key_rows)
+    # No key can hold more rows than the whole input; counting prunes every
+    # column, so small inputs skip the sampling pass.
+    if df.select(F.lit(1)).count() <= hot_key_rows:
+        return []
+    fraction = 1.0 if hot_key_rows < 100_000 else min(1.0, 200_000 / hot_key_rows)
     sampled = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:
         sampled = sampled.sample(fraction=fraction, seed=17)
