@@ -40,7 +40,8 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     its class comes from :func:`rank_within_key`, which range-partitions a
     large class instead of sorting it in one task.
     """
-    hashed = df.withColumn("__h", F.xxhash64(F.col(key), F.lit(seed)))
+    # Class sizes, hot-class detection and ranking each pass over the input.
+    hashed = df.withColumn("__h", F.xxhash64(F.col(key), F.lit(seed))).checkpoint(eager=True)
     sizes = hashed.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
     quota = sizes.withColumn(
         "__quota", F.floor(F.col("__n") * F.lit(test_share) + F.lit(0.5)).cast("long"))

@@ -125,6 +125,7 @@ def _calendar(kpis: DataFrame) -> DataFrame:
 
 
 def _check_span(kpis: DataFrame) -> None:
+    """Refuse to broadcast a calendar longer than ``MAX_BROADCAST_DAYS``."""
     span = kpis.agg(F.datediff(F.max("order_date"), F.min("order_date"))).first()[0]
     if span is not None and span + 1 > MAX_BROADCAST_DAYS:
         raise ValueError(f"order dates span {span + 1} days; more than {MAX_BROADCAST_DAYS} "
@@ -149,6 +150,8 @@ def kpi_range_totals(kpis: DataFrame, requests: DataFrame) -> DataFrame:
     Totals are differences of running sums looked up at the range's two ends,
     so each request costs two broadcast hash lookups, whatever its length.
     """
+    # The daily table is read four times below; it has one row per date.
+    kpis = kpis.cache()
     _check_span(kpis)
     cal = F.broadcast(_calendar(kpis))
     ranges = _clamped_ranges(requests.select("request_id", "range_start", "range_end"), kpis)
@@ -175,6 +178,7 @@ def kpi_range_series(kpis: DataFrame, requests: DataFrame, rows: int = 7) -> Dat
     since the range start. Both come from broadcast lookups, so the (large)
     request-by-date output is produced without any shuffle or window.
     """
+    kpis = kpis.cache()
     _check_span(kpis)
     w = Window.orderBy("order_date").rowsBetween(-(rows - 1), 0)
     daily = F.broadcast(kpis.select("order_date", "revenue",

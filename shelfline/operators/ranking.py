@@ -120,6 +120,9 @@ def global_rank(df: DataFrame, order: list, out: str,
     spark = df.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # Several passes follow (count, then sample and sort); compute the input
+    # once into the checkpoint folder instead of re-running its plan.
+    df = df.checkpoint(eager=True)
     if df.count() <= SMALL_GLOBAL_ROWS:
         # The count bounds the single task's work; no layout to pin down.
         w = Window.orderBy(*order_cols)
