@@ -104,6 +104,25 @@ def top_by_revenue(silver: DataFrame, key: str, k: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- date ranges
 
+def kpi_date_range(kpis: DataFrame, start=None, end=None) -> DataFrame:
+    """Daily rows with start <= order_date <= end; no filter unless both are given.
+
+    A reversed range selects nothing. The filter is on the aggregate's group
+    key, so Catalyst applies it below the aggregation.
+    """
+    if start is None or end is None:
+        return kpis
+    return kpis.where(F.col("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def kpi_totals(kpis: DataFrame, start=None, end=None) -> DataFrame:
+    """Revenue, orders and day count over one date range (zeros when empty)."""
+    selected = kpi_date_range(kpis, start, end)
+    return selected.agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+                        F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
+                        F.count(F.lit(1)).alias("days"))
+
+
 def _calendar(kpis: DataFrame) -> DataFrame:
     """Running totals on every calendar day of the data's span.
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shelfline.operators.cleanse import classify, silver_quarantine, silver_sales
 from shelfline.operators.features import churn_features, churn_scoring_set, demand_features
 from shelfline.sources.bronze import audit_columns
-from shelfline.sources.tables import publish_view, qualified, read_source, write_table
+from shelfline.sources.tables import (publish_view, qualified, read_source, source_fingerprint,
+                                      table_exists, write_table)
 
 BRONZE = "bronze_sales"
 SILVER = "silver_sales"
@@ -90,9 +91,28 @@ def run_build(spark: SparkSession, raw: DataFrame, database: str | None = None,
     return table_counts(spark, BUILD_TABLES, database)
 
 
+SOURCE_PROPERTY = "shelfline.source"
+
+
+def mark_source(spark: SparkSession, folder: str, database: str | None = None) -> None:
+    """Record which landed data the Silver table was built from."""
+    fingerprint = source_fingerprint(spark, folder, "sales_log")
+    spark.sql(f"ALTER TABLE {qualified(SILVER, database)} "
+              f"SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{fingerprint}')")
+
+
+def built_source(spark: SparkSession, database: str | None = None) -> str | None:
+    if not table_exists(spark, SILVER, database):
+        return None
+    props = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(SILVER, database)}").collect()}
+    return props.get(SOURCE_PROPERTY)
+
+
 def medallion_build(spark: SparkSession, folder: str) -> DataFrame:
     """Whole batch build from the landed sales log; row count per table."""
-    return run_build(spark, read_source(spark, folder, "sales_log"))
+    counts = run_build(spark, read_source(spark, folder, "sales_log"))
+    mark_source(spark, folder)
+    return counts
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,3 +69,16 @@ def test_empty_input_gives_empty_tables(spark, sf001):
     row = active_stores(silver).first()
     assert row.as_of is None and row.active_stores == 0
     assert date_bounds(silver).first().last_date is None
+
+
+def test_lines_without_id_are_spread_over_tasks(spark):
+    """A third of all lines with no order id must not land in one window task."""
+    from tests.lines import RAW_SCHEMA
+    import datetime as dt
+    rows = [("f.csv", i, dt.datetime(2024, 7, 1), None if i % 3 == 0 else f"A{i}",
+             "2024-07-01", "S1", "K1", "1", "1.0") for i in range(30_000)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA).repartition(4)
+    ranked = classify(raw, hot_key_rows=0).where("order_id IS NULL")
+    sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(sizes) == 10_000
+    assert max(sizes) < 0.3 * 10_000

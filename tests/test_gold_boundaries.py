@@ -74,3 +74,14 @@ def test_changing_later_lines_changes_only_the_label(spark, silver):
         b.pop("churned"), a.pop("churned")
         assert a == b
     assert after["S1"].churned == 0 and before["S1"].churned == 1
+
+
+def test_single_range_filter_and_totals(silver):
+    daily = kpis.daily_kpis(silver)
+    assert kpis.kpi_date_range(daily, None, d(2024, 5, 1)).count() == 5
+    assert kpis.kpi_date_range(daily, d(2024, 5, 16), d(2024, 5, 31)).count() == 3
+    assert kpis.kpi_date_range(daily, d(2024, 6, 1), d(2024, 5, 1)).count() == 0
+    row = kpis.kpi_totals(daily, d(2024, 5, 16), d(2024, 5, 31)).first()
+    assert (row.revenue, row.orders, row.days) == (45.0, 3, 3)
+    empty = kpis.kpi_totals(daily, d(2025, 1, 1), d(2025, 2, 1)).first()
+    assert (empty.revenue, empty.orders, empty.days) == (0.0, 0, 0)
