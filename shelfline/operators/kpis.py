@@ -29,6 +29,22 @@ def daily_kpis(silver: DataFrame) -> DataFrame:
             .orderBy("order_date"))
 
 
+def daily_store_totals(silver: DataFrame) -> DataFrame:
+    """Revenue, orders and units per (order_date, store_id): a pre-aggregate
+    from which daily KPIs, active stores and clean-row counts all follow."""
+    return (silver.groupBy("order_date", "store_id")
+            .agg(F.sum("revenue").alias("revenue"),
+                 F.count(F.lit(1)).alias("orders"),
+                 F.sum(F.col("quantity").cast("long")).alias("units")))
+
+
+def daily_from_store_totals(day_store: DataFrame) -> DataFrame:
+    return (day_store.groupBy("order_date")
+            .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"),
+                 F.sum("units").alias("units"), F.count(F.lit(1)).alias("active_stores"))
+            .orderBy("order_date"))
+
+
 def daily_kpis_approx(silver: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Daily KPIs with a sketch estimate of distinct stores.
 

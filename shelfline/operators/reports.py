@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.cleanse import REJECTION_REASONS, typed_lines, validation_rules
+from shelfline.operators.cleanse import REJECTION_REASONS, _typed_values, validation_rules
 from shelfline.functions.text import blank_to_null
 
 RAW_VALUE_COLUMNS = ("order_date", "store_id", "sku", "quantity", "unit_price")
@@ -31,29 +31,39 @@ def duplicate_order_report(bronze: DataFrame) -> DataFrame:
     the first line and whether Silver kept it.
 
     The first line of an id has rank 1, so it is kept exactly when it passes
-    the seven content rules; that is decided per line before grouping, so the
-    report is a single aggregation over raw lines with no join to Silver.
+    the seven content rules. The exact distinct counts run over the lines of
+    repeated ids only. Grouping carries the first line's raw fields
+    (the smallest arrival key wins; rows tied on it are identical), and only
+    those first lines of repeated ids are parsed, after the shuffle.
     """
-    typed = typed_lines(bronze.withColumns(
-        {f"__raw_{c}": F.col(c) for c in RAW_VALUE_COLUMNS}))
+    keyed = (bronze.withColumn("order_id", blank_to_null("order_id"))
+             .where(F.col("order_id").isNotNull()))
+    # Repeated ids are usually a small share: find them with a narrow count
+    # (only the id crosses the shuffle), then bring back only their lines.
+    # AQE turns the join into a broadcast when the measured id side is small.
+    repeated = (keyed.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") >= 2))
+    lines = keyed.join(repeated, "order_id")
+    version = F.struct(*[F.col(c) for c in RAW_VALUE_COLUMNS])
+    first = F.min(F.struct("received_at", "source_file", "line_no", *RAW_VALUE_COLUMNS))
+    grouped = (lines.groupBy("order_id")
+               .agg(F.first("copies").alias("copies"),
+                    F.count_distinct("source_file").alias("files"),
+                    F.count_distinct(version).alias("versions"),
+                    first.alias("__first")))
+    firsts = grouped.select("order_id", "copies", "files", "versions",
+                            *[F.col(f"__first.{c}").alias(c)
+                              for c in ("source_file", "line_no", *RAW_VALUE_COLUMNS)])
+    typed = _typed_values(firsts)
     content_rules = [pred for name, pred in validation_rules() if name != "duplicate_order_id"]
     failing = content_rules[0]
     for pred in content_rules[1:]:
         failing = failing | pred
-    lines = (typed.where(F.col("order_id").isNotNull())
-             .withColumn("__valid", ~F.coalesce(failing, F.lit(False))))
-    version = F.struct(*[F.col(f"__raw_{c}") for c in RAW_VALUE_COLUMNS])
-    grouped = (lines.groupBy("order_id")
-               .agg(F.count(F.lit(1)).alias("copies"),
-                    F.count_distinct("source_file").alias("files"),
-                    F.count_distinct(version).alias("versions"),
-                    F.min(F.struct("received_at", "source_file", "line_no", "__valid")).alias("__first"))
-               .where(F.col("copies") >= 2))
-    return grouped.select(
+    return typed.select(
         "order_id", "copies", "files", "versions",
-        F.col("__first.source_file").alias("first_file"),
-        F.col("__first.line_no").alias("first_line"),
-        F.col("__first.__valid").alias("kept"))
+        F.col("source_file").alias("first_file"),
+        F.col("line_no").alias("first_line"),
+        (~F.coalesce(failing, F.lit(False))).alias("kept"))
 
 
 def trimmed_order_id(col: str = "order_id"):

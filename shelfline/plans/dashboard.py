@@ -73,14 +73,24 @@ def top_stores(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Tiles per date-range request: in-range revenue and orders, and the
-    range-independent active stores and data quality."""
-    classified = classified_lines(spark, folder)
-    clean = silver_sales(classified)
-    totals = kpis.kpi_range_totals(kpis.daily_kpis(clean),
-                                   read_source(spark, folder, KPI_REQUESTS))
-    active = kpis.active_stores(clean, 30).select("active_stores")
-    quality = kpis.data_quality_score(clean, silver_quarantine(classified)).select(
-        "quarantined_rows", "clean_share")
+    range-independent active stores and data quality.
+
+    Everything comes from one pass over Silver, pre-aggregated per (date,
+    store) and cached: daily totals, the stores active in the last 30 days,
+    and the clean row count. Quarantined rows are all landed lines minus the
+    clean ones.
+    """
+    day_store = kpis.daily_store_totals(silver(spark, folder)).cache()
+    daily = kpis.daily_from_store_totals(day_store)
+    totals = kpis.kpi_range_totals(daily, read_source(spark, folder, KPI_REQUESTS))
+    latest = day_store.agg(F.max("order_date")).scalar()
+    active = (day_store.where(F.col("order_date") > F.date_sub(latest, 30))
+              .agg(F.count_distinct("store_id").alias("active_stores")))
+    lines = read_source(spark, folder, "sales_log").agg(F.count(F.lit(1)).alias("__lines"))
+    clean = day_store.agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("__clean"))
+    quality = lines.crossJoin(clean).select(
+        (F.col("__lines") - F.col("__clean")).alias("quarantined_rows"),
+        F.when(F.col("__lines") > 0, F.col("__clean") / F.col("__lines")).alias("clean_share"))
     tiles = F.broadcast(active.crossJoin(quality))
     return totals.crossJoin(tiles).select("request_id", "revenue", "orders", "active_stores",
                                           "quarantined_rows", "clean_share")
