@@ -79,7 +79,8 @@ def rejection_reason(rules: list[tuple[str, Column]] | None = None) -> Column:
     return expr
 
 
-def _typed_values(lines: DataFrame) -> DataFrame:
+def typed_values(lines: DataFrame) -> DataFrame:
+    """Parse and normalise every landed field except the order id."""
     return lines.withColumns({
         "order_date": parse_order_date("order_date"),
         "store_id": normalize_code("store_id"),
@@ -91,7 +92,7 @@ def _typed_values(lines: DataFrame) -> DataFrame:
 
 def typed_lines(bronze: DataFrame) -> DataFrame:
     """Typed and normalised view of Bronze lines; other columns pass through."""
-    return _typed_values(bronze.withColumn("order_id", blank_to_null("order_id")))
+    return typed_values(bronze.withColumn("order_id", blank_to_null("order_id")))
 
 
 def classify(bronze: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
@@ -106,7 +107,7 @@ def classify(bronze: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
     keyed = bronze.withColumn("order_id", blank_to_null("order_id"))
     ranked = rank_within_key(keyed, key="order_id", order=list(ARRIVAL_ORDER),
                              out="rn", hot_key_rows=hot_key_rows)
-    return _typed_values(ranked).withColumn("rejection_reason", rejection_reason())
+    return typed_values(ranked).withColumn("rejection_reason", rejection_reason())
 
 
 def silver_sales(classified: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.cleanse import REJECTION_REASONS, _typed_values, validation_rules
+from shelfline.operators.cleanse import REJECTION_REASONS, typed_values, validation_rules
 from shelfline.functions.text import blank_to_null
 
 RAW_VALUE_COLUMNS = ("order_date", "store_id", "sku", "quantity", "unit_price")
@@ -54,7 +54,7 @@ def duplicate_order_report(bronze: DataFrame) -> DataFrame:
     firsts = grouped.select("order_id", "copies", "files", "versions",
                             *[F.col(f"__first.{c}").alias(c)
                               for c in ("source_file", "line_no", *RAW_VALUE_COLUMNS)])
-    typed = _typed_values(firsts)
+    typed = typed_values(firsts)
     content_rules = [pred for name, pred in validation_rules() if name != "duplicate_order_id"]
     failing = content_rules[0]
     for pred in content_rules[1:]:
@@ -65,6 +65,3 @@ def duplicate_order_report(bronze: DataFrame) -> DataFrame:
         F.col("line_no").alias("first_line"),
         (~F.coalesce(failing, F.lit(False))).alias("kept"))
 
-
-def trimmed_order_id(col: str = "order_id"):
-    return blank_to_null(col)

@@ -85,3 +85,14 @@ def test_single_range_filter_and_totals(silver):
     assert (row.revenue, row.orders, row.days) == (45.0, 3, 3)
     empty = kpis.kpi_totals(daily, d(2025, 1, 1), d(2025, 2, 1)).first()
     assert (empty.revenue, empty.orders, empty.days) == (0.0, 0, 0)
+
+
+def test_sketch_counts_meet_their_bound(spark, sf001):
+    from pyspark.sql import functions as F
+    from shelfline.plans.common import silver as silver_of
+    s = silver_of(spark, sf001).cache()
+    j = kpis.daily_kpis_approx(s).alias("a").join(kpis.daily_kpis(s).alias("e"), "order_date")
+    exact, est = F.col("e.active_stores"), F.col("a.active_stores")
+    bad = j.where(((exact < 100) & (est != exact)) | (F.abs(est - exact) > 0.05 * exact)
+                  | (F.col("a.orders") != F.col("e.orders")) | (F.col("a.units") != F.col("e.units")))
+    assert j.count() == kpis.daily_kpis(s).count() and bad.count() == 0
