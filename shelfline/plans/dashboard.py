@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from shelfline.operators import kpis
 from shelfline.plans.common import classified_lines, silver
 from shelfline.operators.cleanse import silver_quarantine, silver_sales
+from shelfline.plans.medallion import daily_kpis_view
 from shelfline.sources.tables import read_source
 
 KPI_REQUESTS = "kpi_requests"
 
 
 def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue, orders, units and active stores over clean lines."""
-    return kpis.daily_kpis(silver(spark, folder))
+    """Daily revenue, orders, units and active stores over clean lines,
+    published as the gold_daily_kpis view."""
+    return daily_kpis_view(spark, folder)
 
 
 def daily_kpis_approx(spark: SparkSession, folder: str) -> DataFrame:

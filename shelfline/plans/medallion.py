@@ -44,7 +44,15 @@ ORDER BY order_date
 
 def ingest_bronze(raw: DataFrame, database: str | None = None,
                   batch_id: str | None = None) -> DataFrame:
-    """Write the raw lines, unchanged plus audit columns, as bronze_sales."""
+    """Write the raw lines, unchanged plus audit columns, as bronze_sales.
+
+    Landed data arriving as a few large files is spread over the default
+    parallelism first, so the write and every later read of Bronze use all
+    task slots.
+    """
+    parallelism = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < parallelism:
+        raw = raw.repartition(parallelism)
     return write_table(audit_columns(raw, batch_id), BRONZE, database)
 
 
@@ -120,13 +128,33 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_bronze(read_source(spark, folder, "sales_log"))
 
 
+def build_silver_from(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Land Bronze afresh and write both Silver tables; record their source."""
+    silver, rejected = build_silver(bronze_ingest(spark, folder))
+    mark_source(spark, folder)
+    return silver, rejected
+
+
+def ensure_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The Silver table for ``folder``, built unless it was built from the same files."""
+    if built_source(spark) != source_fingerprint(spark, folder, "sales_log"):
+        build_silver_from(spark, folder)
+    return spark.table(qualified(SILVER))
+
+
 def silver_cleanse(spark: SparkSession, folder: str) -> DataFrame:
     """Write silver_sales (and its quarantine) from a fresh Bronze; return Silver."""
-    silver, _ = build_silver(bronze_ingest(spark, folder))
+    silver, _ = build_silver_from(spark, folder)
     return silver
 
 
 def silver_quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write silver_quarantine (and Silver) from a fresh Bronze; return quarantine."""
-    _, rejected = build_silver(bronze_ingest(spark, folder))
+    _, rejected = build_silver_from(spark, folder)
     return rejected
+
+
+def daily_kpis_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish gold_daily_kpis over the Silver table of ``folder`` and return it."""
+    ensure_silver(spark, folder)
+    return publish_view(spark, DAILY_KPIS_VIEW.format(silver=qualified(SILVER)), DAILY_KPIS)

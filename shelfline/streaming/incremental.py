@@ -93,7 +93,13 @@ def merge_load(lines: DataFrame, load_id: int, database: str, tag: str = "load",
     spark = lines.sparkSession
     ensure_database(spark, database)
     raw = [c for c in lines.columns if c != LOAD and not c.startswith("__")]
-    bronze = audit_columns(lines.select(*raw), batch_id=_load_batch_id(load_id, tag)) \
+    lines = lines.select(*raw)
+    parallelism = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        # A load from a few large files would otherwise be written and
+        # ranked by a few tasks; spread it once before persisting.
+        lines = lines.repartition(parallelism)
+    bronze = audit_columns(lines, batch_id=_load_batch_id(load_id, tag)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write_load(bronze, BRONZE, database, load_id)

@@ -82,3 +82,13 @@ def test_lines_without_id_are_spread_over_tasks(spark):
     sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()]
     assert sum(sizes) == 10_000
     assert max(sizes) < 0.3 * 10_000
+
+
+def test_build_of_empty_input_writes_empty_tables(spark, sf001):
+    from shelfline.plans.medallion import BUILD_TABLES, run_build
+    from shelfline.sources.tables import read_source
+    db = "empty_build"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    counts = {r.table_name: r.row_count
+              for r in run_build(spark, read_source(spark, sf001, "sales_log").limit(0), db).collect()}
+    assert counts == {t: 0 for t in BUILD_TABLES}
