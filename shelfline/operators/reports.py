@@ -65,3 +65,24 @@ def duplicate_order_report(bronze: DataFrame) -> DataFrame:
         F.col("line_no").alias("first_line"),
         (~F.coalesce(failing, F.lit(False))).alias("kept"))
 
+
+
+# Landed file names carry the file day: sales_F<feed>_<yyyymmdd>.csv
+FILE_DAY_PATTERN = r"_([0-9]{8})\.csv$"
+
+
+def late_line_report(silver: DataFrame) -> DataFrame:
+    """Per landing: clean lines, lines dated before the file's day, and the
+    largest lateness in days. A file day that cannot be read gives NULLs.
+
+    Late lines are accepted like any other; this shows which feeds deliver
+    them and how late, which matters for how far back KPIs keep changing.
+    """
+    file_day = F.try_to_date(F.regexp_extract("source_file", FILE_DAY_PATTERN, 1), "yyyyMMdd")
+    late_days = F.datediff(F.col("__file_day"), F.col("order_date"))
+    return (silver.withColumn("__file_day", file_day)
+            .groupBy("source_file", "received_at")
+            .agg(F.first("__file_day").alias("file_day"),
+                 F.count(F.lit(1)).alias("clean_lines"),
+                 F.count(F.when(late_days >= 1, F.lit(1))).alias("late_lines"),
+                 F.max(F.when(late_days >= 1, late_days)).alias("max_days_late")))

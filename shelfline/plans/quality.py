@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import reports
-from shelfline.plans.common import bronze_lines, classified_lines
+from shelfline.plans.common import bronze_lines, classified_lines, silver
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,3 +16,8 @@ def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_order_report(spark: SparkSession, folder: str) -> DataFrame:
     """Order ids landed more than once, and which copy Silver kept."""
     return reports.duplicate_order_report(bronze_lines(spark, folder))
+
+
+def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing: clean lines dated before the file day, and how late."""
+    return reports.late_line_report(silver(spark, folder))
