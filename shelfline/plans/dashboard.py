@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import kpis
-from shelfline.plans.common import classified_lines, silver
-from shelfline.operators.cleanse import silver_quarantine, silver_sales
+from shelfline.plans.common import quarantine, silver
 from shelfline.plans.medallion import daily_kpis_view
 from shelfline.sources.tables import read_source
 
@@ -54,13 +53,12 @@ def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_quality_score(spark: SparkSession, folder: str) -> DataFrame:
     """Clean share of landed lines and the quarantined count."""
-    classified = classified_lines(spark, folder)
-    return kpis.data_quality_score(silver_sales(classified), silver_quarantine(classified))
+    return kpis.data_quality_score(silver(spark, folder), quarantine(spark, folder))
 
 
 def rejection_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined lines per rejection reason, largest first."""
-    return kpis.rejection_breakdown(silver_quarantine(classified_lines(spark, folder)))
+    return kpis.rejection_breakdown(quarantine(spark, folder))
 
 
 def top_skus(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -61,7 +61,10 @@ def build_silver(bronze: DataFrame, database: str | None = None,
     """Write silver_sales and silver_quarantine from one classification."""
     classified = classify(bronze, hot_key_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        silver = write_table(silver_sales(classified), SILVER, database)
+        # Sorted by date inside each task (no extra shuffle), so Parquet
+        # row-group statistics let date filters skip most of the table.
+        silver = write_table(silver_sales(classified).sortWithinPartitions("order_date", "store_id"),
+                             SILVER, database)
         rejected = write_table(silver_quarantine(classified), QUARANTINE, database)
     finally:
         classified.unpersist()

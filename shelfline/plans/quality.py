@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import reports
-from shelfline.plans.common import bronze_lines, classified_lines, silver
+from shelfline.plans.common import bronze_lines, outcomes, silver
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing: lines, clean lines and rejections by reason."""
-    return reports.file_quality_report(classified_lines(spark, folder))
+    return reports.file_quality_report(outcomes(spark, folder))
 
 
 def duplicate_order_report(spark: SparkSession, folder: str) -> DataFrame:
