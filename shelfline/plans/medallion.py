@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.cleanse import classify, silver_quarantine, silver_sales
 from shelfline.operators.features import churn_features, churn_scoring_set, demand_features
+from shelfline.concurrency import run_concurrently
 from shelfline.sources.bronze import audit_columns
 from shelfline.sources.tables import (publish_view, qualified, read_source, source_fingerprint,
                                       table_exists, write_table)
@@ -63,9 +64,10 @@ def build_silver(bronze: DataFrame, database: str | None = None,
     try:
         # Sorted by date inside each task (no extra shuffle), so Parquet
         # row-group statistics let date filters skip most of the table.
-        silver = write_table(silver_sales(classified).sortWithinPartitions("order_date", "store_id"),
-                             SILVER, database)
-        rejected = write_table(silver_quarantine(classified), QUARANTINE, database)
+        clean = silver_sales(classified).sortWithinPartitions("order_date", "store_id")
+        silver, rejected = run_concurrently(
+            lambda: write_table(clean, SILVER, database),
+            lambda: write_table(silver_quarantine(classified), QUARANTINE, database))
     finally:
         classified.unpersist()
     return silver, rejected
@@ -76,9 +78,10 @@ def build_gold(silver: DataFrame, database: str | None = None,
     spark = silver.sparkSession
     publish_view(spark, DAILY_KPIS_VIEW.format(silver=qualified(SILVER, database)),
                  DAILY_KPIS, database)
-    write_table(demand_features(silver), DEMAND, database)
-    write_table(churn_features(silver, churn_window), CHURN_FEATURES, database)
-    write_table(churn_scoring_set(silver), CHURN_SCORING, database)
+    run_concurrently(
+        lambda: write_table(demand_features(silver), DEMAND, database),
+        lambda: write_table(churn_features(silver, churn_window), CHURN_FEATURES, database),
+        lambda: write_table(churn_scoring_set(silver), CHURN_SCORING, database))
 
 
 def table_counts(spark: SparkSession, names: tuple[str, ...],

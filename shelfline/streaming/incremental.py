@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfline.operators.cleanse import (ARRIVAL_ORDER, QUARANTINE_COLUMNS, SILVER_COLUMNS,
                                          rejection_reason, typed_lines)
 from shelfline.operators.ranking import rank_within_key
+from shelfline.concurrency import run_concurrently
 from shelfline.sources.bronze import audit_columns
 from shelfline.sources.tables import ensure_database, publish_view, qualified
 
@@ -119,15 +120,17 @@ def merge_load(lines: DataFrame, load_id: int, database: str, tag: str = "load",
         clean = (classified.where(F.col("rejection_reason").isNull())
                  .withColumn("revenue", F.col("quantity") * F.col("unit_price"))
                  .select(*SILVER_COLUMNS))
-        _write_load(clean, SILVER, database, load_id)
-        _write_load(classified.where(F.col("rejection_reason").isNotNull())
-                    .select(*QUARANTINE_COLUMNS), QUARANTINE, database, load_id)
-        _write_load(ids, ID_LINES, database, load_id)
+        rejected = classified.where(F.col("rejection_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
         increments = (clean.groupBy("order_date", "store_id")
                       .agg(F.sum("revenue").alias("revenue"),
                            F.count(F.lit(1)).alias("orders"),
                            F.sum(F.col("quantity").cast("long")).alias("units")))
-        _write_load(increments, DAY_STORE, database, load_id)
+        # The four writes depend only on the persisted classification.
+        run_concurrently(
+            lambda: _write_load(clean, SILVER, database, load_id),
+            lambda: _write_load(rejected, QUARANTINE, database, load_id),
+            lambda: _write_load(ids, ID_LINES, database, load_id),
+            lambda: _write_load(increments, DAY_STORE, database, load_id))
         classified.unpersist()
         ids.unpersist()
     finally:
