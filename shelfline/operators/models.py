@@ -131,13 +131,15 @@ class DemandModel:
                 .drop("__raw", "store_code", "sku_code", "day_of_week", "day_of_month", "month"))
 
     def save(self, path: str) -> None:
-        self.trees.write().overwrite().save(f"{path}/trees")
-        self.codes.write.mode("overwrite").parquet(f"{path}/codes")
-        self.store_encoding.write.mode("overwrite").parquet(f"{path}/store_encoding")
-        self.sku_encoding.write.mode("overwrite").parquet(f"{path}/sku_encoding")
+        """Write the bundle to a new folder ``path``; the manifest comes last,
+        so a folder with a manifest is complete."""
+        self.trees.write().save(f"{path}/trees")
+        self.codes.write.parquet(f"{path}/codes")
+        self.store_encoding.write.parquet(f"{path}/store_encoding")
+        self.sku_encoding.write.parquet(f"{path}/sku_encoding")
         spark = self.codes.sparkSession
         spark.createDataFrame([(json.dumps({"features": list(self.features)}),)], "manifest string") \
-            .coalesce(1).write.mode("overwrite").text(f"{path}/manifest")
+            .coalesce(1).write.text(f"{path}/manifest")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DemandModel":

@@ -17,8 +17,8 @@ from shelfline.operators.kpis import latest_order_date
 from shelfline.operators.risk import with_risk_band
 from shelfline.plans.common import SALES_LOG, silver
 from shelfline.plans.medallion import CHURN_SCORES
-from shelfline.sources.tables import (path_exists, read_source, source_fingerprint,
-                                      storage_root, write_table)
+from shelfline.sources.tables import (latest_version, new_version, read_source,
+                                      source_fingerprint, storage_root, write_table)
 
 FORECAST_REQUESTS = "forecast_requests"
 FORECAST_TABLE = "demand_forecast"
@@ -58,7 +58,7 @@ def train_and_save_demand(spark: SparkSession, folder: str,
     codes = models.category_codes(demand).cache()
     split = evaluation.time_split(demand).cache()
     final, metrics = models.train_demand(split, codes, rounds)
-    final.save(f"{model_folder(spark, folder)}/demand")
+    final.save(new_version(spark, f"{model_folder(spark, folder)}/demand"))
     baseline = evaluation.baseline_mae(split).select("baseline_mae")
     row = metrics.crossJoin(baseline).select("model_mae", "baseline_mae", "test_rows").first()
     return spark.createDataFrame([row], "model_mae double, baseline_mae double, test_rows bigint")
@@ -69,12 +69,19 @@ def demand_model_training(spark: SparkSession, folder: str) -> DataFrame:
     return train_and_save_demand(spark, folder)
 
 
+def demand_model_path(spark: SparkSession, folder: str) -> str | None:
+    return latest_version(spark, f"{model_folder(spark, folder)}/demand", "manifest")
+
+
+def churn_model_path(spark: SparkSession, folder: str) -> str | None:
+    return latest_version(spark, f"{model_folder(spark, folder)}/churn", "metadata")
+
+
 def demand_model(spark: SparkSession, folder: str) -> models.DemandModel:
-    """The saved demand model for this input, trained first if missing."""
-    path = f"{model_folder(spark, folder)}/demand"
-    if not path_exists(spark, f"{path}/manifest"):
+    """The newest saved demand model for this input, trained first if missing."""
+    if demand_model_path(spark, folder) is None:
         train_and_save_demand(spark, folder)
-    return models.DemandModel.load(spark, path)
+    return models.DemandModel.load(spark, demand_model_path(spark, folder))
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +155,7 @@ def train_and_save_churn(spark: SparkSession, folder: str,
                          rounds: int = models.CHURN_ROUNDS) -> DataFrame:
     split = _churn_split(spark, folder).cache()
     final, scored = models.train_churn(split, rounds)
-    final.write().overwrite().save(f"{model_folder(spark, folder)}/churn")
+    final.write().save(new_version(spark, f"{model_folder(spark, folder)}/churn"))
     auc = evaluation.exact_auc(scored, "churn_probability", "churned").select("auc")
     rate = split.agg(F.avg(F.col("churned").cast("double")).alias("churn_rate"),
                      F.count(F.lit(1)).alias("rows"))
@@ -162,10 +169,10 @@ def churn_model_training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_model(spark: SparkSession, folder: str) -> PipelineModel:
-    path = f"{model_folder(spark, folder)}/churn"
-    if not path_exists(spark, f"{path}/metadata"):
+    """The newest saved churn model for this input, trained first if missing."""
+    if churn_model_path(spark, folder) is None:
         train_and_save_churn(spark, folder)
-    return PipelineModel.load(path)
+    return PipelineModel.load(churn_model_path(spark, folder))
 
 
 def churn_scores(model: PipelineModel, scoring: DataFrame) -> DataFrame:
@@ -184,10 +191,9 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of both saved models before and after a reload in a new session."""
     demand = demand_model(spark, folder)
     churn = churn_model(spark, folder)
-    path = model_folder(spark, folder)
     fresh = spark.newSession()
-    demand_again = models.DemandModel.load(fresh, f"{path}/demand")
-    churn_again = PipelineModel.load(f"{path}/churn")
+    demand_again = models.DemandModel.load(fresh, demand_model_path(spark, folder))
+    churn_again = PipelineModel.load(churn_model_path(spark, folder))
 
     requests = _requests(spark, folder).cache()
     before = score_requests(demand, requests).select("request_id", F.col("predicted_units").alias("before"))

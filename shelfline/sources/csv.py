@@ -23,8 +23,8 @@ _OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV part files under ``path`` (replacing it)."""
-    (df.write.mode("overwrite")
+    """Write ``df`` as header CSV part files under ``path``, which must not exist."""
+    (df.write.mode("errorifexists")
      .options(**_OPTIONS)
      .option("quoteAll", "true")
      .option("ignoreLeadingWhiteSpace", "false")

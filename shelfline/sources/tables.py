@@ -117,3 +117,25 @@ def source_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
     for st in statuses:
         parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def new_version(spark: SparkSession, folder: str) -> str:
+    """A fresh version folder name under ``folder``; later versions sort last."""
+    import time
+    import uuid
+
+    return f"{folder.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:6]}"
+
+
+def latest_version(spark: SparkSession, folder: str, marker: str) -> str | None:
+    """The newest version folder under ``folder`` that contains ``marker``."""
+    p, fs = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()),
+                   reverse=True)
+    for name in names:
+        candidate = f"{folder.rstrip('/')}/{name}"
+        if name.startswith("v") and path_exists(spark, f"{candidate}/{marker}"):
+            return candidate
+    return None
