@@ -17,17 +17,15 @@ def time_split(demand: DataFrame, holdout_days: int = 30) -> DataFrame:
 
 def baseline_mae(split: DataFrame, label: str = "units") -> DataFrame:
     """MAE on test rows of always predicting the mean label of train rows."""
-    train = split.where(F.col("split") == "train").agg(
-        F.count(F.lit(1)).alias("train_rows"),
-        F.avg(F.col(label).cast("double")).alias("baseline"))
+    train = split.where(F.col("split") == "train")
+    baseline = train.agg(F.avg(F.col(label).cast("double"))).scalar()
+    train_rows = train.agg(F.count(F.lit(1))).scalar()
     test = split.where(F.col("split") == "test")
-    mae = (test.crossJoin(F.broadcast(train.select("baseline")))
-           .agg(F.count(F.lit(1)).alias("test_rows"),
-                F.avg(F.abs(F.col(label) - F.col("baseline"))).alias("baseline_mae")))
-    return (train.crossJoin(mae)
-            .select("train_rows", "test_rows", "baseline",
-                    F.when((F.col("train_rows") > 0) & (F.col("test_rows") > 0),
-                           F.col("baseline_mae")).alias("baseline_mae")))
+    mae = test.agg(F.count(F.lit(1)).alias("test_rows"),
+                   F.avg(F.abs(F.col(label) - baseline)).alias("baseline_mae"))
+    return mae.select(train_rows.alias("train_rows"), "test_rows", baseline.alias("baseline"),
+                      F.when((train_rows > 0) & (F.col("test_rows") > 0),
+                             F.col("baseline_mae")).alias("baseline_mae"))
 
 
 def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.25,

@@ -94,9 +94,9 @@ def date_bounds(silver: DataFrame) -> DataFrame:
 def data_quality_score(silver: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Clean and quarantined row counts and the clean share of all lines."""
     clean = silver.agg(F.count(F.lit(1)).alias("clean_rows"))
-    rejected = quarantine.agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    rejected = quarantine.agg(F.count(F.lit(1))).scalar()
     total = F.col("clean_rows") + F.col("quarantined_rows")
-    return (clean.crossJoin(rejected)
+    return (clean.withColumn("quarantined_rows", rejected)
             .withColumn("clean_share", F.when(total > 0, F.col("clean_rows") / total)))
 
 
@@ -172,11 +172,12 @@ def _clamped_ranges(requests: DataFrame, kpis: DataFrame) -> DataFrame:
 
     A range applies only when both ends are given; otherwise every date is in.
     """
-    bounds = kpis.agg(F.min("order_date").alias("__first"), F.max("order_date").alias("__last"))
+    first = kpis.agg(F.min("order_date")).scalar()
+    last = kpis.agg(F.max("order_date")).scalar()
     both = F.col("range_start").isNotNull() & F.col("range_end").isNotNull()
-    return (requests.crossJoin(F.broadcast(bounds))
-            .withColumn("__lo", F.when(both, F.greatest("range_start", "__first")).otherwise(F.col("__first")))
-            .withColumn("__hi", F.when(both, F.least("range_end", "__last")).otherwise(F.col("__last"))))
+    return (requests
+            .withColumn("__lo", F.when(both, F.greatest("range_start", first)).otherwise(first))
+            .withColumn("__hi", F.when(both, F.least("range_end", last)).otherwise(last)))
 
 
 def kpi_range_totals(kpis: DataFrame, requests: DataFrame) -> DataFrame:

@@ -81,10 +81,10 @@ def fit_target_encoding(train: DataFrame, code_col: str, label: str,
     stats = train.groupBy(code_col).agg(F.sum(F.col(label).cast("double")).alias("__s"),
                                         F.count(F.lit(1)).alias("__n"))
     prior = train.agg(F.avg(F.col(label).cast("double")).alias("__prior"))
-    enc = (stats.crossJoin(F.broadcast(prior))
-           .select(F.col(code_col).alias("code"),
-                   ((F.col("__s") + smoothing * F.col("__prior")) / (F.col("__n") + smoothing))
-                   .alias("encoding")))
+    prior_value = prior.scalar()
+    enc = stats.select(F.col(code_col).alias("code"),
+                       ((F.col("__s") + smoothing * prior_value) / (F.col("__n") + smoothing))
+                       .alias("encoding"))
     return enc.unionByName(prior.select(F.lit(None).cast("int").alias("code"),
                                         F.col("__prior").alias("encoding")))
 
@@ -92,11 +92,9 @@ def fit_target_encoding(train: DataFrame, code_col: str, label: str,
 def apply_target_encoding(df: DataFrame, enc: DataFrame, code_col: str, out: str) -> DataFrame:
     known = enc.where(F.col("code").isNotNull()).select(
         F.col("code").alias(code_col), F.col("encoding").alias(out))
-    prior = enc.where(F.col("code").isNull()).select(F.col("encoding").alias("__prior_" + out))
+    prior = enc.where(F.col("code").isNull()).select("encoding").scalar()
     return (df.join(known, code_col, "left")
-            .crossJoin(F.broadcast(prior))
-            .withColumn(out, F.coalesce(F.col(out), F.col("__prior_" + out)))
-            .drop("__prior_" + out))
+            .withColumn(out, F.coalesce(F.col(out), prior)))
 
 
 # ------------------------------------------------------------- demand model

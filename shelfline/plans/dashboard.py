@@ -85,12 +85,12 @@ def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
     totals = kpis.kpi_range_totals(daily, read_source(spark, folder, KPI_REQUESTS))
     latest = day_store.agg(F.max("order_date")).scalar()
     active = (day_store.where(F.col("order_date") > F.date_sub(latest, 30))
-              .agg(F.count_distinct("store_id").alias("active_stores")))
-    lines = read_source(spark, folder, "sales_log").agg(F.count(F.lit(1)).alias("__lines"))
-    clean = day_store.agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("__clean"))
-    quality = lines.crossJoin(clean).select(
-        (F.col("__lines") - F.col("__clean")).alias("quarantined_rows"),
-        F.when(F.col("__lines") > 0, F.col("__clean") / F.col("__lines")).alias("clean_share"))
-    tiles = F.broadcast(active.crossJoin(quality))
-    return totals.crossJoin(tiles).select("request_id", "revenue", "orders", "active_stores",
-                                          "quarantined_rows", "clean_share")
+              .agg(F.count_distinct("store_id")))
+    lines = read_source(spark, folder, "sales_log").agg(F.count(F.lit(1))).scalar()
+    clean = day_store.agg(F.coalesce(F.sum("orders"), F.lit(0))).scalar()
+    active_now = active.scalar()
+    return totals.select(
+        "request_id", "revenue", "orders",
+        active_now.alias("active_stores"),
+        (lines - clean).alias("quarantined_rows"),
+        F.when(lines > 0, clean / lines).alias("clean_share"))

@@ -59,9 +59,10 @@ def train_and_save_demand(spark: SparkSession, folder: str,
     split = evaluation.time_split(demand).cache()
     final, metrics = models.train_demand(split, codes, rounds)
     final.save(new_version(spark, f"{model_folder(spark, folder)}/demand"))
-    baseline = evaluation.baseline_mae(split).select("baseline_mae")
-    row = metrics.crossJoin(baseline).select("model_mae", "baseline_mae", "test_rows").first()
-    return spark.createDataFrame([row], "model_mae double, baseline_mae double, test_rows bigint")
+    measured = metrics.first()
+    baseline = evaluation.baseline_mae(split).first().baseline_mae
+    return spark.createDataFrame([(measured.model_mae, baseline, measured.test_rows)],
+                                 "model_mae double, baseline_mae double, test_rows bigint")
 
 
 def demand_model_training(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,11 +157,11 @@ def train_and_save_churn(spark: SparkSession, folder: str,
     split = _churn_split(spark, folder).cache()
     final, scored = models.train_churn(split, rounds)
     final.write().save(new_version(spark, f"{model_folder(spark, folder)}/churn"))
-    auc = evaluation.exact_auc(scored, "churn_probability", "churned").select("auc")
+    auc = evaluation.exact_auc(scored, "churn_probability", "churned").first().auc
     rate = split.agg(F.avg(F.col("churned").cast("double")).alias("churn_rate"),
-                     F.count(F.lit(1)).alias("rows"))
-    row = auc.crossJoin(rate).first()
-    return spark.createDataFrame([row], "auc double, churn_rate double, rows bigint")
+                     F.count(F.lit(1)).alias("rows")).first()
+    return spark.createDataFrame([(auc, rate.churn_rate, rate.rows)],
+                                 "auc double, churn_rate double, rows bigint")
 
 
 def churn_model_training(spark: SparkSession, folder: str) -> DataFrame:
