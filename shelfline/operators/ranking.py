@@ -109,7 +109,8 @@ def rank_within_key(df: DataFrame, key: str, order: list[str], out: str,
 
 
 def global_rank(df: DataFrame, order: list, out: str,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None,
+                small_rows: int = SMALL_GLOBAL_ROWS) -> DataFrame:
     """Add ``out``: the 1-based position of each row in the order ``order``.
 
     Inputs proven small by a count use one ordered window. Larger ones would
@@ -123,7 +124,7 @@ def global_rank(df: DataFrame, order: list, out: str,
     # Several passes follow (count, then sample and sort); compute the input
     # once into the checkpoint folder instead of re-running its plan.
     df = df.checkpoint(eager=True)
-    if df.count() <= SMALL_GLOBAL_ROWS:
+    if df.count() <= small_rows:
         # The count bounds the single task's work; no layout to pin down.
         w = Window.orderBy(*order_cols)
         return df.withColumn(out, F.row_number().over(w).cast("long"))
