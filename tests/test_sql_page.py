@@ -89,3 +89,21 @@ def test_parameters_are_bound_as_values(spark, tables):
     injected = sql_page.parameterized_sql(spark, "SELECT count(*) AS n FROM silver_sales WHERE CAST(id AS STRING) = ?",
                                           ["1 OR 1=1"])
     assert injected.first().n == 0
+
+
+def test_page_over_a_real_build(spark, sf0001):
+    from shelfline.plans import models as model_plans
+    from shelfline.plans import sql_page as page
+    model_plans.train_and_save_churn(spark, sf0001, 3)  # a few rounds: only the tables matter here
+    names = [r.table_name for r in page.list_tables(spark, sf0001).collect()]
+    assert names == ["gold_churn_features", "gold_churn_scores", "gold_churn_scoring", "gold_daily_kpis",
+                     "gold_demand_features", "silver_quarantine", "silver_sales"]
+    outcomes = page.readonly_sql(spark, sf0001).collect()
+    submitted = spark.read.parquet(f"{sf0001}/sql_submissions.parquet").count()
+    assert len(outcomes) == submitted
+    for r in outcomes:
+        assert r.status in ("ok", "refused", "error")
+        assert (r.status == "refused") == (not r.passes_text_check) or "Java" in (r.error or "")
+        if r.status == "ok":
+            assert r.row_count is not None
+    assert spark.table("silver_sales").count() > 0
