@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.cleanse import classify, silver_quarantine, silver_sales
 from shelfline.operators.features import churn_features, churn_scoring_set, demand_features
 from shelfline.concurrency import run_concurrently
+from shelfline.plans.progress import mark_done
 from shelfline.sources.bronze import audit_columns
 from shelfline.sources.tables import (publish_view, qualified, read_source, source_fingerprint,
                                       table_exists, write_table)
@@ -126,6 +127,7 @@ def medallion_build(spark: SparkSession, folder: str) -> DataFrame:
     """Whole batch build from the landed sales log; row count per table."""
     counts = run_build(spark, read_source(spark, folder, "sales_log"))
     mark_source(spark, folder)
+    mark_done(spark, folder, "build")
     return counts
 
 

@@ -17,6 +17,7 @@ from shelfline.operators.kpis import latest_order_date
 from shelfline.operators.risk import with_risk_band
 from shelfline.plans.common import SALES_LOG, silver
 from shelfline.plans.medallion import CHURN_SCORES
+from shelfline.plans.progress import mark_done
 from shelfline.sources.tables import (latest_version, new_version, read_source,
                                       source_fingerprint, storage_root, write_table)
 
@@ -59,6 +60,7 @@ def train_and_save_demand(spark: SparkSession, folder: str,
     split = evaluation.time_split(demand).cache()
     final, metrics = models.train_demand(split, codes, rounds)
     final.save(new_version(spark, f"{model_folder(spark, folder)}/demand"))
+    mark_done(spark, folder, "train_demand")
     measured = metrics.first()
     baseline = evaluation.baseline_mae(split).first().baseline_mae
     return spark.createDataFrame([(measured.model_mae, baseline, measured.test_rows)],
@@ -157,6 +159,7 @@ def train_and_save_churn(spark: SparkSession, folder: str,
     split = _churn_split(spark, folder).cache()
     final, scored = models.train_churn(split, rounds)
     final.write().save(new_version(spark, f"{model_folder(spark, folder)}/churn"))
+    mark_done(spark, folder, "train_churn")
     auc = evaluation.exact_auc(scored, "churn_probability", "churned").first().auc
     rate = split.agg(F.avg(F.col("churned").cast("double")).alias("churn_rate"),
                      F.count(F.lit(1)).alias("rows")).first()
@@ -183,7 +186,9 @@ def churn_scores(model: PipelineModel, scoring: DataFrame) -> DataFrame:
 def churn_score_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Score current store features, band them and write gold_churn_scores."""
     scoring = features.churn_scoring_set(silver(spark, folder))
-    return write_table(churn_scores(churn_model(spark, folder), scoring), CHURN_SCORES)
+    scores = write_table(churn_scores(churn_model(spark, folder), scoring), CHURN_SCORES)
+    mark_done(spark, folder, "score_churn")
+    return scores
 
 
 # ---------------------------------------------------------------- round trip
