@@ -10,6 +10,7 @@ from tests.lines import raw_lines
 
 D = dt.date(2024, 1, 5)
 
+# Made-up landed lines, deliberately dirty, for this test:
 # (order_id, order_date, store_id, sku, quantity, unit_price), expected reason.
 CASES = [
     (("A1", "2024-01-05", "S1", "K1", "2", "10.50"), None),

@@ -8,6 +8,7 @@ from shelfline.operators import features, kpis
 from tests.lines import silver_rows
 
 d = dt.date
+# Made-up clean lines for this test, placed on the cutoff and window edges.
 ROWS = [
     ("B1", d(2024, 5, 1), "S1", "K1", 2, 10.0),
     ("B2", d(2024, 5, 16), "S1", "K1", 1, 10.0),

@@ -11,6 +11,8 @@ from tests.lines import RAW_SCHEMA
 
 T1 = dt.datetime(2024, 7, 1, 6)
 T2 = dt.datetime(2024, 7, 3, 6)
+# Made-up landed lines for this test: two files, repeated ids across them,
+# an identical line landed twice, a late line and a line without an id.
 ROWS = [
     ("f1.csv", 1, T1, "A1", "2024-07-01", "S1", "K1", "2", "1.0"),
     ("f1.csv", 2, T1, "A2", "2024-07-01", "S1", "K1", "abc", "1.0"),

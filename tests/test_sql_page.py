@@ -13,6 +13,7 @@ def tables(spark):
     spark.sql("DROP TABLE IF EXISTS silver_sales")
 
 
+# Made-up submissions for this test, including writes and tricks the page must refuse.
 TEXT_CASES = [
     ("select count(*) from silver_sales;", "select count(*) from silver_sales", True),
     ("WITH t AS (SELECT 1 AS x) SELECT * FROM t", None, True),
