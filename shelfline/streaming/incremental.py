@@ -32,6 +32,7 @@ from shelfline.operators.ranking import rank_within_key
 from shelfline.concurrency import run_concurrently
 from shelfline.sources.bronze import audit_columns
 from shelfline.sources.tables import ensure_database, publish_view, qualified
+from shelfline.streaming.state_rank import ranked_stream
 
 LOAD = "_load"
 BRONZE = "bronze_sales"
@@ -90,11 +91,17 @@ def _prior_lines(spark: SparkSession, database: str, load_id: int,
 
 def merge_load(lines: DataFrame, load_id: int, database: str, tag: str = "load",
                hot_key_rows: int | None = None) -> None:
-    """Merge one load of raw landed lines into the incremental tables."""
+    """Merge one load of raw landed lines into the incremental tables.
+
+    When ``lines`` carries ``__stream_rn`` (ranks kept in the streaming state
+    store), those ranks are used as they are; otherwise ranks come from the
+    load itself plus the id counts of earlier loads.
+    """
     spark = lines.sparkSession
     ensure_database(spark, database)
+    given_rank = "__stream_rn" in lines.columns
     raw = [c for c in lines.columns if c != LOAD and not c.startswith("__")]
-    lines = lines.select(*raw)
+    lines = lines.select(*raw, *(["__stream_rn"] if given_rank else []))
     parallelism = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < parallelism:
         # A load from a few large files would otherwise be written and
@@ -103,17 +110,21 @@ def merge_load(lines: DataFrame, load_id: int, database: str, tag: str = "load",
     bronze = audit_columns(lines, batch_id=_load_batch_id(load_id, tag)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_load(bronze, BRONZE, database, load_id)
+        _write_load(bronze.drop("__stream_rn"), BRONZE, database, load_id)
         typed = typed_lines(bronze)
-        ranked = rank_within_key(typed, key="order_id", order=list(ARRIVAL_ORDER),
-                                 out="__local_rn", hot_key_rows=hot_key_rows)
         ids = typed.where(F.col("order_id").isNotNull()).groupBy("order_id") \
             .agg(F.count(F.lit(1)).alias("lines")).persist(StorageLevel.MEMORY_AND_DISK)
-        prior = _prior_lines(spark, database, load_id, ids.select("order_id"))
-        if prior is not None:
-            ranked = ranked.join(prior, "order_id", "left")
+        if given_rank:
+            ranked = typed.withColumn("__local_rn", F.col("__stream_rn")) \
+                .withColumn("__prior", F.lit(0).cast("long"))
         else:
-            ranked = ranked.withColumn("__prior", F.lit(None).cast("long"))
+            ranked = rank_within_key(typed, key="order_id", order=list(ARRIVAL_ORDER),
+                                     out="__local_rn", hot_key_rows=hot_key_rows)
+            prior = _prior_lines(spark, database, load_id, ids.select("order_id"))
+            if prior is not None:
+                ranked = ranked.join(prior, "order_id", "left")
+            else:
+                ranked = ranked.withColumn("__prior", F.lit(None).cast("long"))
         classified = (ranked.withColumn("rn", F.col("__local_rn") + F.coalesce("__prior", F.lit(0)))
                       .withColumn("rejection_reason", rejection_reason())
                       .persist(StorageLevel.MEMORY_AND_DISK))
@@ -153,18 +164,26 @@ def quarantine_table(spark: SparkSession, database: str) -> DataFrame:
 
 def start_ingest_stream(spark: SparkSession, landing: str, schema, database: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, tag: str = "stream") -> StreamingQuery:
+                        available_now: bool = True, tag: str = "stream",
+                        ranks_in_state_store: bool = False) -> StreamingQuery:
     """Stream landed Parquet files into the incremental tables.
 
     The file source hands over files in arrival order; each micro-batch is
     merged by :func:`merge_load` with its batch id as the load id, and the
     checkpoint records finished batches, so a stopped query resumes where it
     left off and a batch interrupted mid-way is re-run idempotently.
+
+    ``ranks_in_state_store`` keeps each order id's line count in the state
+    store (see :mod:`shelfline.streaming.state_rank`) instead of looking the
+    batch's ids up in the table of earlier loads: per-batch work then follows
+    the batch, not the history, at the cost of a Python call per id.
     """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     source = reader.load(landing)
+    if ranks_in_state_store:
+        source = ranked_stream(source)
 
     def _each(batch: DataFrame, batch_id: int) -> None:
         merge_load(batch, batch_id, database, tag=tag)

@@ -1,0 +1,55 @@
+"""Duplicate ranks kept in the streaming state store, keyed by order id.
+
+For very long-running streams the number of ids seen grows without bound;
+looking each micro-batch's ids up in a table of all earlier ids costs a scan
+of that table per batch. This operator keeps, per order id, the number of
+lines seen so far in Structured Streaming's state store (RocksDB), so each
+micro-batch touches only the state of its own ids. Lines of one id in a
+batch are numbered in arrival order after the lines seen before.
+
+Lines without an order id bypass the state (their rank is NULL).
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+from pyspark.sql.types import LongType, StructField, StructType
+
+from shelfline.functions.text import blank_to_null
+
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+RANK = "__stream_rn"
+
+
+class LineCounter(StatefulProcessor):
+    """Numbers each id's lines after the count already seen, and keeps the count."""
+
+    def init(self, handle) -> None:
+        self.lines = handle.getValueState("lines", StructType([StructField("n", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues):
+        batch = pd.concat(list(rows), ignore_index=True)
+        seen = self.lines.get()[0] if self.lines.exists() else 0
+        batch = batch.sort_values(["received_at", "source_file", "line_no"], kind="mergesort")
+        batch[RANK] = range(seen + 1, seen + 1 + len(batch))
+        self.lines.update((seen + len(batch),))
+        yield batch
+
+    def close(self) -> None:
+        pass
+
+
+def ranked_stream(lines: DataFrame) -> DataFrame:
+    """A streaming frame of raw lines plus ``__stream_rn`` (NULL without an id)."""
+    spark = lines.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+    keyed = lines.withColumn("rank_key", blank_to_null("order_id"))
+    with_id = keyed.where(F.col("rank_key").isNotNull())
+    out = StructType(with_id.schema.fields + [StructField(RANK, LongType())])
+    ranked = with_id.groupBy("rank_key").transformWithStateInPandas(
+        LineCounter(), outputStructType=out, outputMode="Append", timeMode="None")
+    without_id = keyed.where(F.col("rank_key").isNull()).withColumn(RANK, F.lit(None).cast("long"))
+    return ranked.unionByName(without_id).drop("rank_key")

@@ -84,3 +84,22 @@ def test_stream_resumes_from_its_checkpoint(spark, database, tmp_path):
     assert sorted(r.order_id for r in s.collect()) == ["A1", "A3", "A4"]
     assert spark.table(f"`{database}`.bronze_sales").count() == len(ROWS)
     assert spark.table(f"`{database}`.bronze_sales").agg(F.countDistinct("_load")).first()[0] == 2
+
+
+def test_stream_with_ranks_in_the_state_store(spark, database, tmp_path):
+    schema = spark.createDataFrame([], RAW_SCHEMA).schema
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    spark.createDataFrame(ROWS[:4], RAW_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
+    q = incremental.start_ingest_stream(spark, f"{landing}/*", schema, database, ckpt,
+                                        ranks_in_state_store=True)
+    q.awaitTermination()
+    spark.createDataFrame(ROWS[4:], RAW_SCHEMA).coalesce(1).write.parquet(f"{landing}/b")
+    q = incremental.start_ingest_stream(spark, f"{landing}/*", schema, database, ckpt,
+                                        ranks_in_state_store=True)
+    q.awaitTermination()
+    s, q_rows = _state(spark, database)
+    batch = classify(audit_columns(spark.createDataFrame(ROWS, RAW_SCHEMA)), hot_key_rows=0)
+    bs = silver_sales(batch).drop("_ingested_at", "_batch_id")
+    bq = silver_quarantine(batch).drop("_ingested_at", "_batch_id")
+    assert s.exceptAll(bs).count() == 0 and bs.exceptAll(s).count() == 0
+    assert q_rows.exceptAll(bq).count() == 0 and bq.exceptAll(q_rows).count() == 0
