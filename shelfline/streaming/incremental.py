@@ -41,8 +41,6 @@ QUARANTINE = "silver_quarantine"
 ID_LINES = "order_id_lines"
 DAY_STORE = "daily_store_increments"
 DAILY_KPIS = "gold_daily_kpis"
-# Largest number of distinct ids in one load looked up through a broadcast.
-MAX_BROADCAST_IDS = 2_000_000
 
 DAILY_KPIS_VIEW = """
 SELECT order_date, sum(revenue) AS revenue, sum(orders) AS orders, sum(units) AS units,
@@ -78,14 +76,16 @@ def _load_batch_id(load_id: int, tag: str) -> str:
 
 def _prior_lines(spark: SparkSession, database: str, load_id: int,
                  ids: DataFrame) -> DataFrame | None:
-    """Lines per order id in loads before ``load_id``, for the ids of this load."""
+    """Lines per order id in loads before ``load_id``, for the ids of this load.
+
+    Only the narrow id-count table is read. Whether the load's ids are
+    broadcast is left to AQE, which decides from their measured size.
+    """
     if not spark.catalog.tableExists(f"{database}.{ID_LINES}"):
         return None
     state = (spark.table(qualified(ID_LINES, database))
              .where(F.col(LOAD) < load_id).select("order_id", "lines"))
-    n_ids = ids.count()
-    lookup = F.broadcast(ids) if n_ids <= MAX_BROADCAST_IDS else ids
-    return (state.join(lookup, "order_id")
+    return (state.join(ids, "order_id")
             .groupBy("order_id").agg(F.sum("lines").alias("__prior")))
 
 
