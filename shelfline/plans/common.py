@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.cleanse import classify
 from shelfline.plans.medallion import QUARANTINE, ensure_silver
 from shelfline.sources.bronze import audit_columns
 from shelfline.sources.tables import qualified, read_source
@@ -25,11 +24,6 @@ def bronze_lines(spark: SparkSession, folder: str) -> DataFrame:
     return audit_columns(read_source(spark, folder, SALES_LOG))
 
 
-def classified_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed line with rank and reason, computed from the raw log."""
-    return classify(bronze_lines(spark, folder))
-
-
 def silver(spark: SparkSession, folder: str) -> DataFrame:
     return ensure_silver(spark, folder)
 
