@@ -2,8 +2,10 @@
 
 All "latest" dates come from the data (a scalar subquery on Silver), never
 from the clock. Daily tables have one row per order date, so their size is
-bounded by the date span rather than by the number of lines; that bound is
-checked before anything daily is broadcast.
+bounded by the date span rather than by the number of lines: order dates
+only parse with four-digit years, so there are never more than about 3.65
+million of them, which one ordered window task handles. The span is checked
+again, more tightly, before a per-day calendar is broadcast.
 """
 
 from __future__ import annotations
@@ -65,8 +67,8 @@ def daily_kpis_approx(silver: DataFrame, lg_config_k: int = 14) -> DataFrame:
 def revenue_moving_avg(kpis: DataFrame, rows: int = 7) -> DataFrame:
     """Daily revenue with the mean of this row and up to ``rows - 1`` before.
 
-    The window counts rows, not days. The daily table is small (one row per
-    date), so a single ordered window is cheap.
+    The window counts rows, not days. The daily table has one row per date
+    (bounded, see the module notes), so a single ordered window is cheap.
     """
     w = Window.orderBy("order_date").rowsBetween(-(rows - 1), 0)
     return kpis.select("order_date", "revenue",
