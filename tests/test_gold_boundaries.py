@@ -97,3 +97,20 @@ def test_sketch_counts_meet_their_bound(spark, sf001):
     bad = j.where(((exact < 100) & (est != exact)) | (F.abs(est - exact) > 0.05 * exact)
                   | (F.col("a.orders") != F.col("e.orders")) | (F.col("a.units") != F.col("e.units")))
     assert j.count() == kpis.daily_kpis(s).count() and bad.count() == 0
+
+
+def test_range_series_restarts_at_the_range_start(spark, silver):
+    # Made-up dashboard requests for this test: a range starting in a gap,
+    # a reversed range and an open range.
+    requests = spark.createDataFrame(
+        [(1, d(2024, 5, 10), d(2024, 6, 30)), (2, d(2024, 6, 1), d(2024, 5, 1)), (3, None, d(2024, 5, 20))],
+        "request_id bigint, range_start date, range_end date")
+    daily = kpis.daily_kpis(silver)
+    rows = kpis.kpi_range_series(daily, requests).orderBy("request_id", "order_date").collect()
+    first = [(r.order_date, r.revenue_7d_avg) for r in rows if r.request_id == 1]
+    assert [x for x, _ in first] == [d(2024, 5, 16), d(2024, 5, 17), d(2024, 5, 31), d(2024, 6, 30)]
+    assert [y for _, y in first] == pytest.approx([10, 7.5, 15, 21.25])
+    assert not [r for r in rows if r.request_id == 2]
+    assert [r.revenue_7d_avg for r in rows if r.request_id == 3] == pytest.approx([40, 25, 55 / 3, 21.25, 25])
+    totals = {r.request_id: (r.revenue, r.orders, r.days) for r in kpis.kpi_range_totals(daily, requests).collect()}
+    assert totals == {1: (85.0, 5, 4), 2: (0.0, 0, 0), 3: (125.0, 7, 5)}
