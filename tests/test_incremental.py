@@ -103,3 +103,14 @@ def test_stream_with_ranks_in_the_state_store(spark, database, tmp_path):
     bq = silver_quarantine(batch).drop("_ingested_at", "_batch_id")
     assert s.exceptAll(bs).count() == 0 and bs.exceptAll(s).count() == 0
     assert q_rows.exceptAll(bq).count() == 0 and bq.exceptAll(q_rows).count() == 0
+
+
+def test_duplicate_report_on_hand_made_lines(spark):
+    from shelfline.operators.reports import duplicate_order_report
+    report = {r.order_id: r for r in duplicate_order_report(
+        audit_columns(spark.createDataFrame(ROWS, RAW_SCHEMA))).collect()}
+    assert set(report) == {"A1", "A2", "A3"}
+    a1, a2, a3 = report["A1"], report["A2"], report["A3"]
+    assert (a1.copies, a1.files, a1.versions, a1.first_file, a1.first_line, a1.kept) == (2, 2, 2, "f1.csv", 1, True)
+    assert (a2.copies, a2.files, a2.versions, a2.first_file, a2.first_line, a2.kept) == (2, 2, 2, "f1.csv", 2, False)
+    assert (a3.copies, a3.files, a3.versions, a3.kept) == (2, 1, 1, True)
