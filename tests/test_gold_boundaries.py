@@ -114,3 +114,12 @@ def test_range_series_restarts_at_the_range_start(spark, silver):
     assert [r.revenue_7d_avg for r in rows if r.request_id == 3] == pytest.approx([40, 25, 55 / 3, 21.25, 25])
     totals = {r.request_id: (r.revenue, r.orders, r.days) for r in kpis.kpi_range_totals(daily, requests).collect()}
     assert totals == {1: (85.0, 5, 4), 2: (0.0, 0, 0), 3: (125.0, 7, 5)}
+
+
+def test_snapshot_at_zero_is_the_scoring_set(silver):
+    a = features.store_snapshot(silver, 0)
+    b = features.churn_scoring_set(silver)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    later = features.store_snapshot(silver, 30).collect()
+    assert all(r.asof == d(2024, 5, 31) for r in later)
+    assert {r.store_id for r in later} == {"S1", "S2", "S3"}
