@@ -18,6 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from shelfline.llm.workspace import Workspace
 from shelfline.sources.tables import read_source
@@ -54,19 +55,20 @@ def _measure(text: str | None, telling: frozenset[str]) -> list[float]:
 _MARKS = str.maketrans("", "", "!$%&*#|@^~<>{}[]=+\\/_")
 
 
-def text_features(docs: DataFrame, telling: frozenset[str]) -> DataFrame:
-    """Add ``features``, an array of :data:`FEATURES` numbers, to rows with ``text``; drop the text."""
-    kept = [c for c in docs.columns if c != "text"]
+def text_features(docs: DataFrame, telling: frozenset[str], text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add ``features``, an array of :data:`FEATURES` numbers, to each row and drop its text unless it is kept."""
+    kept = [c for c in docs.columns if c != text or keep_text]
+    place = docs.columns.index(text)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_measure(t.as_py(), telling) for t in batch.column("text")]
+            rows = [_measure(t.as_py(), telling) for t in batch.column(place)]
             flat = np.array(rows, dtype=np.float64).reshape(-1)
             values = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * FEATURES, flat)
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], values], [*kept, "features"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.select(*kept, "text").mapInArrow(measure, f"{fields}, features array<double>")
+    return docs.mapInArrow(measure, StructType([*[docs.schema[c] for c in kept],
+                                                StructField("features", ArrayType(DoubleType()))]))
 
 
 def telling_words(labelled: DataFrame) -> frozenset[str]:
@@ -164,25 +166,33 @@ def section_priors(scored: DataFrame, work: Workspace) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, classifier: TextClassifier, site: Column, section: Column, *,
-                  reject_below: float = REJECT_BELOW) -> DataFrame:
+                  text: str = "text", carry: tuple[str, ...] = ("doc_id",), reject_below: float = REJECT_BELOW) -> DataFrame:
     """Quality of each document and whether to keep it.
 
-    ``docs`` needs ``doc_id`` and ``text``. Returns ``doc_id``, ``site``,
-    ``section``, ``evidence`` (log odds from the text), ``site_rate``,
-    ``section_rate``, ``quality`` (0 to 1) and ``keep``, a row per row of
-    ``docs``. Null and white texts count as texts without words. Repeated rows
-    get equal results.
+    Returns the columns of ``docs`` that ``carry`` names and the struct
+    ``judged``: ``site``, ``section``, ``evidence`` (log odds from the text),
+    ``site_rate``, ``section_rate``, ``quality`` (0 to 1) and ``keep``. There is
+    a row per row of ``docs``, and no shuffle of them. Null and white texts count
+    as texts without words. Repeated rows get equal results.
     """
     work = Workspace(docs.sparkSession)
-    measured = text_features(docs.select("doc_id", site.alias("site"), section.alias("section"), "text"), classifier.telling)
-    scored = work.keep(measured.select("doc_id", "site", "section", classifier.evidence(F.col("features")).alias("evidence")), "scored")
+    # Numbered names can't clash with those of the documents.
+    given = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carry)],
+                        site.alias("site"), section.alias("section"), F.col(text).alias("text"))
+    if text in carry:
+        measured = text_features(given.drop("text"), classifier.telling, f"c{carry.index(text)}", keep_text=True)
+    else:
+        measured = text_features(given, classifier.telling)
+    scored = work.keep(measured.withColumn("evidence", classifier.evidence(F.col("features"))).drop("features"), "scored")
     prior_odds = float(np.log(classifier.base / (1 - classifier.base)))
-    priors = section_priors(scored.withColumn("chance", _logistic(F.col("evidence") + prior_odds)), work)
-    same = scored["site"].eqNullSafe(priors["site"]) & scored["section"].eqNullSafe(priors["section"])
+    priors = section_priors(scored.select("site", "section", _logistic(F.col("evidence") + prior_odds).alias("chance")), work)
+    priors = priors.withColumnsRenamed({"site": "of_site", "section": "of_section"})
     rate = F.col("section_rate")
-    return (scored.join(priors, same).select(scored["doc_id"], scored["site"], scored["section"], "evidence", "site_rate", "section_rate",
-                                             _logistic(F.col("evidence") + F.log(rate / (1 - rate))).alias("quality"))
-            .withColumn("keep", F.col("quality") >= reject_below))
+    quality = _logistic(F.col("evidence") + F.log(rate / (1 - rate)))
+    return (scored.join(priors, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section")))
+            .withColumn("quality", quality).withColumn("keep", F.col("quality") >= reject_below)
+            .select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(carry)],
+                    F.struct("site", "section", "evidence", "site_rate", "section_rate", "quality", "keep").alias("judged")))
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -191,12 +201,13 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(labels.select("doc_id", good.alias("good")), "doc_id")
 
 
-def rate_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def rate_documents(docs: DataFrame, folder: str, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Judge ``docs`` with a classifier trained on the labels in ``folder``; sections are a source's languages."""
+    spark = docs.sparkSession
     labelled = labelled_documents(read_source(spark, folder, "documents"), read_source(spark, folder, "labels"))
-    return judge_quality(docs, TextClassifier.fit(labelled), F.col("source"), F.col("lang"))
+    return judge_quality(docs, TextClassifier.fit(labelled), F.col("source"), F.col("lang"), carry=carry)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality and verdict of every document."""
-    return rate_documents(spark, read_source(spark, folder, "documents"), folder)
+    return rate_documents(read_source(spark, folder, "documents"), folder).select("doc_id", "judged.*")
