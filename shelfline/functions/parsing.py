@@ -13,9 +13,9 @@ from shelfline.functions.text import trim_spaces
 
 # Accepted text shapes: year-month-day and day/month/year with one- or
 # two-digit month and day, and plain signed decimals without exponent.
-YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+YMD_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,14 +41,19 @@ def parse_quantity(col: Column | str) -> Column:
     fit a 32-bit integer.
     """
     t = trim_spaces(_col(col))
-    exact = t.try_cast("decimal(38,10)")
-    return F.when(t.rlike(DECIMAL_PATTERN), F.round(exact, 0).try_cast("int"))
+    # Whole part and first decimal decide; rounding a shortened decimal would round twice.
+    whole = F.coalesce(F.nullif(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), F.lit("")), F.lit("0")).try_cast("decimal(38,0)")
+    up = F.regexp_extract(t, r"\.([0-9])", 1).between("5", "9").cast("int")
+    size = whole + up
+    return F.when(t.rlike(DECIMAL_PATTERN), F.when(t.startswith("-"), -size).otherwise(size).try_cast("int"))
 
 
 def parse_price(col: Column | str) -> Column:
     """Trimmed plain decimal text as a double; anything else is NULL.
 
-    The pattern admits no ``NaN`` or infinity, so every parsed price is finite.
+    The pattern admits no ``NaN`` or infinity, and a number too large for a
+    double is NULL too, so every parsed price is finite.
     """
     t = trim_spaces(_col(col))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    price = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(price) < float("inf")), price)

@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import features
 from shelfline.plans.common import silver
-from shelfline.plans.medallion import CHURN_FEATURES, CHURN_SCORING, DEMAND
+from shelfline.plans.medallion import CHURN_FEATURES, CHURN_SCORING, DEMAND, mark_source
 from shelfline.sources.tables import write_table
 
 
+def _publish(spark: SparkSession, folder: str, df: DataFrame, name: str) -> DataFrame:
+    written = write_table(df, name)
+    mark_source(spark, folder, (name,))
+    return written
+
+
 def demand_features(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return gold_demand_features."""
-    return write_table(features.demand_features(silver(spark, folder)), DEMAND)
+    return _publish(spark, folder, features.demand_features(silver(spark, folder)), DEMAND)
 
 
 def churn_features(spark: SparkSession, folder: str, window_days: int = 45) -> DataFrame:
     """Write and return gold_churn_features (labelled training set)."""
-    return write_table(features.churn_features(silver(spark, folder), window_days),
-                       CHURN_FEATURES)
+    return _publish(spark, folder, features.churn_features(silver(spark, folder), window_days),
+                    CHURN_FEATURES)
 
 
 def churn_scoring_set(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return gold_churn_scoring (features as of the latest date)."""
-    return write_table(features.churn_scoring_set(silver(spark, folder)), CHURN_SCORING)
+    return _publish(spark, folder, features.churn_scoring_set(silver(spark, folder)), CHURN_SCORING)
 
 
 def churn_rate(spark: SparkSession, folder: str, window_days: int = 45) -> DataFrame:

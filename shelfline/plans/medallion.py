@@ -16,8 +16,8 @@ from shelfline.operators.features import churn_features, churn_scoring_set, dema
 from shelfline.concurrency import run_concurrently
 from shelfline.plans.progress import mark_done
 from shelfline.sources.bronze import audit_columns
-from shelfline.sources.tables import (publish_view, qualified, read_source, source_fingerprint,
-                                      table_exists, write_table)
+from shelfline.sources.tables import (marks, publish_view, qualified, read_source, set_mark,
+                                      source_fingerprint, table_exists, table_path, write_table)
 
 BRONZE = "bronze_sales"
 SILVER = "silver_sales"
@@ -106,27 +106,34 @@ def run_build(spark: SparkSession, raw: DataFrame, database: str | None = None,
     return table_counts(spark, BUILD_TABLES, database)
 
 
-SOURCE_PROPERTY = "shelfline.source"
+SOURCE_MARK = "_source-"
+SILVER_BUILD = (BRONZE, SILVER, QUARANTINE)
 
 
-def mark_source(spark: SparkSession, folder: str, database: str | None = None) -> None:
-    """Record which landed data the Silver table was built from."""
+def mark_source(spark: SparkSession, folder: str, names: tuple[str, ...], database: str | None = None) -> None:
+    """Record on each written table which landed data it was built from."""
     fingerprint = source_fingerprint(spark, folder, "sales_log")
-    spark.sql(f"ALTER TABLE {qualified(SILVER, database)} "
-              f"SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{fingerprint}')")
+    for name in names:
+        if name != DAILY_KPIS:  # a view over Silver
+            set_mark(spark, f"{table_path(spark, name, database)}/{SOURCE_MARK}{fingerprint}")
 
 
-def built_source(spark: SparkSession, database: str | None = None) -> str | None:
-    if not table_exists(spark, SILVER, database):
-        return None
-    props = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(SILVER, database)}").collect()}
-    return props.get(SOURCE_PROPERTY)
+def built_from(spark: SparkSession, fingerprint: str, names: tuple[str, ...], database: str | None = None) -> bool:
+    """Whether all the named tables exist and were built from the landed data with this fingerprint."""
+    for name in names:
+        if name == DAILY_KPIS:
+            if not table_exists(spark, name, database):  # views don't outlive every catalog
+                publish_view(spark, DAILY_KPIS_VIEW.format(silver=qualified(SILVER, database)), DAILY_KPIS, database)
+        elif not (table_exists(spark, name, database)
+                  and fingerprint in marks(spark, table_path(spark, name, database), SOURCE_MARK)):
+            return False
+    return True
 
 
 def medallion_build(spark: SparkSession, folder: str) -> DataFrame:
     """Whole batch build from the landed sales log; row count per table."""
     counts = run_build(spark, read_source(spark, folder, "sales_log"))
-    mark_source(spark, folder)
+    mark_source(spark, folder, BUILD_TABLES)
     mark_done(spark, folder, "build")
     return counts
 
@@ -139,13 +146,13 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def build_silver_from(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Land Bronze afresh and write both Silver tables; record their source."""
     silver, rejected = build_silver(bronze_ingest(spark, folder))
-    mark_source(spark, folder)
+    mark_source(spark, folder, SILVER_BUILD)
     return silver, rejected
 
 
 def ensure_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver table for ``folder``, built unless it was built from the same files."""
-    if built_source(spark) != source_fingerprint(spark, folder, "sales_log"):
+    if not built_from(spark, source_fingerprint(spark, folder, "sales_log"), SILVER_BUILD):
         build_silver_from(spark, folder)
     return spark.table(qualified(SILVER))
 

@@ -16,7 +16,7 @@ from shelfline.operators import evaluation, features, models
 from shelfline.operators.kpis import latest_order_date
 from shelfline.operators.risk import with_risk_band
 from shelfline.plans.common import SALES_LOG, silver
-from shelfline.plans.medallion import CHURN_SCORES
+from shelfline.plans.medallion import CHURN_SCORES, mark_source
 from shelfline.plans.progress import mark_done
 from shelfline.sources.tables import (latest_version, new_version, read_source,
                                       source_fingerprint, storage_root, write_table)
@@ -187,6 +187,7 @@ def churn_score_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Score current store features, band them and write gold_churn_scores."""
     scoring = features.churn_scoring_set(silver(spark, folder))
     scores = write_table(churn_scores(churn_model(spark, folder), scoring), CHURN_SCORES)
+    mark_source(spark, folder, (CHURN_SCORES,))
     mark_done(spark, folder, "score_churn")
     return scores
 

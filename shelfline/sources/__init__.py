@@ -4,7 +4,6 @@ from shelfline.sources.tables import (
     read_source,
     publish_view,
     write_table,
-    append_table,
     storage_root,
 )
 from shelfline.sources.bronze import audit_columns, new_batch_id
@@ -14,7 +13,6 @@ __all__ = [
     "read_source",
     "publish_view",
     "write_table",
-    "append_table",
     "storage_root",
     "audit_columns",
     "new_batch_id",

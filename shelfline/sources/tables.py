@@ -3,6 +3,10 @@
 Landed inputs live as ``<folder>/<name>.parquet``. Outputs are catalog tables
 (Parquet, full refresh) in an optional database, so the SQL page and later
 jobs find them by name.
+
+Every refresh writes a new version folder, and the catalog then points at it.
+A failed write leaves the old contents, jobs that write one table at once don't
+touch each other's files, and a new process finds the newest complete version.
 """
 
 from __future__ import annotations
@@ -19,35 +23,71 @@ def qualified(name: str, database: str | None = None) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
 
 
-def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:
+def _in_catalog(spark: SparkSession, name: str, database: str | None) -> bool:
     return spark.catalog.tableExists(f"{database}.{name}" if database else name)
 
 
+def table_exists(spark: SparkSession, name: str, database: str | None = None) -> bool:
+    """Whether the table can be read; one that an earlier process wrote is registered first."""
+    if _in_catalog(spark, name, database):
+        return True
+    path = latest_version(spark, table_folder(spark, name, database), "_SUCCESS")
+    if path:
+        ensure_database(spark, database)
+        _point_at(spark, name, database, path)
+    return bool(path)
+
+
 def ensure_database(spark: SparkSession, database: str | None) -> None:
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
+def table_folder(spark: SparkSession, name: str, database: str | None = None) -> str:
+    """Where the versions of a table are kept."""
+    return f"{storage_root(spark, 'tables')}/{database or 'default'}/{name}"
+
+
+def _point_at(spark: SparkSession, name: str, database: str | None, path: str) -> None:
+    target = qualified(name, database)
+    if _in_catalog(spark, name, database):
+        kind = "VIEW" if _is_view(spark, name, database) else "TABLE"
+        spark.sql(f"DROP {kind} {target}")
+    spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{path}'")
+
+
 def write_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
     """Replace the whole table with ``df`` and return a reader of the result.
 
-    A view of the same name is dropped first. The write is one job; readers of
-    the old contents see either the old or the new files, never a mix of runs.
+    A view of the same name is dropped. Readers of the old contents keep them.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
-    target = qualified(name, database)
-    if _is_view(spark, name, database):
-        spark.sql(f"DROP VIEW {target}")
-    df.write.mode("overwrite").format("parquet").saveAsTable(target)
-    return spark.table(target)
+    path = new_version(spark, table_folder(spark, name, database))
+    df.write.parquet(path)
+    _point_at(spark, name, database, path)
+    return spark.table(qualified(name, database))
 
 
-def append_table(df: DataFrame, name: str, database: str | None = None) -> None:
-    """Append rows to a table, creating it on first use."""
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    df.write.mode("append").format("parquet").saveAsTable(qualified(name, database))
+def set_mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty folder as a mark; doing so again, or at the same time, does no harm."""
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p)
+
+
+def marks(spark: SparkSession, folder: str, prefix: str = "") -> set[str]:
+    """Names of the marks in ``folder`` that start with ``prefix``, without it."""
+    p, fs = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return set()
+    names = {st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()}
+    return {n.removeprefix(prefix) for n in names if n.startswith(prefix)}
+
+
+def table_path(spark: SparkSession, name: str, database: str | None = None) -> str:
+    """The version folder that the catalog points at."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(name, database)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
 
 
 def publish_view(spark: SparkSession, sql_text: str, name: str,
@@ -112,11 +152,13 @@ def source_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
 
     path = f"{folder.rstrip('/')}/{name}.parquet"
     p, fs = _hadoop_path(spark, path)
-    parts = [path]
-    statuses = fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]
-    for st in statuses:
-        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+    digest, files = hashlib.sha1(path.encode()), fs.listFiles(p, True)
+    found = []
+    while files.hasNext():
+        st = files.next()
+        found.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    digest.update("|".join(sorted(found)).encode())
+    return digest.hexdigest()[:16]
 
 
 def new_version(spark: SparkSession, folder: str) -> str:

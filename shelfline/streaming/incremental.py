@@ -31,7 +31,7 @@ from shelfline.operators.cleanse import (ARRIVAL_ORDER, QUARANTINE_COLUMNS, SILV
 from shelfline.operators.ranking import rank_within_key
 from shelfline.concurrency import run_concurrently
 from shelfline.sources.bronze import audit_columns
-from shelfline.sources.tables import ensure_database, publish_view, qualified
+from shelfline.sources.tables import ensure_database, path_exists, publish_view, qualified, table_folder
 from shelfline.streaming.state_rank import ranked_stream
 
 LOAD = "_load"
@@ -51,13 +51,30 @@ ORDER BY order_date
 """
 
 
+def _load_folder(spark: SparkSession, name: str, database: str) -> str:
+    return f"{table_folder(spark, name, database)}/loads"
+
+
+def load_table_exists(spark: SparkSession, name: str, database: str) -> bool:
+    """Whether any load was written; a table of an earlier process is registered with its loads."""
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        return True
+    path = _load_folder(spark, name, database)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return False
+    ensure_database(spark, database)
+    spark.sql(f"CREATE TABLE {qualified(name, database)} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {qualified(name, database)} RECOVER PARTITIONS")
+    return True
+
+
 def _write_load(df: DataFrame, name: str, database: str, load_id: int) -> None:
     """Write ``df`` as partition ``_load = load_id`` of the table, replacing it."""
     spark = df.sparkSession
     target = qualified(name, database)
-    if not spark.catalog.tableExists(f"{database}.{name}"):
-        (df.withColumn(LOAD, F.lit(load_id).cast("long"))
-         .write.format("parquet").partitionBy(LOAD).saveAsTable(target))
+    if not load_table_exists(spark, name, database):
+        (df.withColumn(LOAD, F.lit(load_id).cast("long")).write.format("parquet").mode("append")
+         .option("path", _load_folder(spark, name, database)).partitionBy(LOAD).saveAsTable(target))
         return
     cols = [c for c in spark.table(target).columns if c != LOAD]
     view = f"__shelfline_load_{name}_{load_id}"
@@ -81,7 +98,7 @@ def _prior_lines(spark: SparkSession, database: str, load_id: int,
     Only the narrow id-count table is read. Whether the load's ids are
     broadcast is left to AQE, which decides from their measured size.
     """
-    if not spark.catalog.tableExists(f"{database}.{ID_LINES}"):
+    if not load_table_exists(spark, ID_LINES, database):
         return None
     state = (spark.table(qualified(ID_LINES, database))
              .where(F.col(LOAD) < load_id).select("order_id", "lines"))
@@ -155,10 +172,12 @@ def publish_daily_kpis(spark: SparkSession, database: str) -> DataFrame:
 
 
 def silver_table(spark: SparkSession, database: str) -> DataFrame:
+    load_table_exists(spark, SILVER, database)
     return spark.table(qualified(SILVER, database)).select(*SILVER_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, database: str) -> DataFrame:
+    load_table_exists(spark, QUARANTINE, database)
     return spark.table(qualified(QUARANTINE, database)).select(*QUARANTINE_COLUMNS)
 
 
@@ -198,5 +217,5 @@ def start_ingest_stream(spark: SparkSession, landing: str, schema, database: str
 
 
 def publish_daily_kpis_when_ready(spark: SparkSession, database: str) -> None:
-    if spark.catalog.tableExists(f"{database}.{DAY_STORE}"):
+    if load_table_exists(spark, DAY_STORE, database):
         publish_daily_kpis(spark, database)
