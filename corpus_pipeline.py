@@ -29,9 +29,16 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     Documents without an id can't stand for a group and stay.
     """
-    doubles = jaccard_classes(docs).where("doc_id != class_id").select("doc_id")
-    return (docs.join(doubles, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "_text"]).select(*docs.columns))
+    work = Workspace(spark)
+    classes = jaccard_classes(docs)
+    doubles = work.keep(classes.where("doc_id != class_id").select("doc_id").distinct(), "doubles")
+    repeated = work.keep(classes.where("copies > 1 AND doc_id = class_id").groupBy("doc_id").count()
+                         .where("count > 1").select("doc_id"), "repeated")
+    kept = docs.join(doubles, "doc_id", "left_anti")
+    if not repeated.isEmpty():  # rows that occur again under the same id
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
 
 
 def hide_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -99,18 +99,19 @@ def _signed(bands: int, rows: int, n: int):
 
 
 def _cluster_band(group: pd.DataFrame) -> pd.DataFrame:
-    """Hang the alike texts of a band on leaders, by signature."""
+    """Hang the alike texts of a band together, by signature: each on the first of its cluster."""
     group = group.sort_values(["leads", "text"], ascending=[False, True])
     ids, signatures = group["text"].to_numpy(), np.stack([np.frombuffer(s, np.uint8) for s in group["signature"]])
-    found, rest = [], np.arange(len(ids))
+    low, rest = np.arange(len(ids)), np.arange(len(ids))
     while len(rest) > 1:
         leader, rest = rest[0], rest[1:]
         alike = (signatures[rest] == signatures[leader]).mean(axis=1)
-        near = ids[rest[alike >= TOGETHER]]
-        found.append(np.stack([near, np.full(len(near), ids[leader])], axis=1))
+        joined = np.unique(low[np.append(rest[alike >= TOGETHER], leader)])
+        if len(joined) > 1:
+            low[np.isin(low, joined)] = joined[0]
         rest = rest[alike < SETTLED]
-    pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-    return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+    moved = np.flatnonzero(low != np.arange(len(ids)))
+    return pd.DataFrame({"a": ids[moved], "b": ids[low[moved]]})
 
 
 def _verified(similarity: float, n: int):
@@ -180,7 +181,9 @@ def jaccard_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     clusters = work.keep(components(alike, work, "alike"), "clusters")
 
     sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    blocked = clusters.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    # Written first, so that its true size decides whether the texts must be shuffled.
+    blocked = work.keep(clusters.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")),
+                        "blocked")
     content = docs.select(F.col(key).cast("long").alias("text"), F.col(text).alias("content"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = (blocked.join(content, blocked["node"] == content["text"]).dropDuplicates(["text"])
@@ -195,6 +198,7 @@ def jaccard_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     classes = work.keep(texts.join(found, "text", "left").select(
         "words", "start", F.coalesce("root", "text").alias("class_id"),
         F.coalesce("links", F.lit(0)).alias("links"), "copies"), "classes")
+    work.drop_all_but("signed", "classes")
     return signed.join(classes, ["words", "start"]).select(F.col("doc").alias(key), "class_id", "links", "copies")
 
 

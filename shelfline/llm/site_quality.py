@@ -176,20 +176,23 @@ def judge_quality(docs: DataFrame, classifier: TextClassifier, site: Column, sec
     as texts without words. Repeated rows get equal results.
     """
     work = Workspace(docs.sparkSession)
+
+    def measured(columns: list[Column], keep_text: bool = False) -> DataFrame:
+        given = docs.select(*columns, site.alias("site"), section.alias("section"), F.col(text).alias("text"))
+        features = text_features(given, classifier.telling, keep_text=keep_text)
+        return features.withColumn("evidence", classifier.evidence(F.col("features"))).drop("features")
+
     # Numbered names can't clash with those of the documents.
-    given = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carry)],
-                        site.alias("site"), section.alias("section"), F.col(text).alias("text"))
-    if text in carry:
-        measured = text_features(given.drop("text"), classifier.telling, f"c{carry.index(text)}", keep_text=True)
-    else:
-        measured = text_features(given, classifier.telling)
-    scored = work.keep(measured.withColumn("evidence", classifier.evidence(F.col("features"))).drop("features"), "scored")
+    numbered = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carry) if c != text]
+    scored = work.keep(measured([] if text in carry else numbered), "scored")
+    # Whole texts are measured again rather than written and read once more.
+    rows = measured(numbered, keep_text=True).withColumnRenamed("text", f"c{carry.index(text)}") if text in carry else scored
     prior_odds = float(np.log(classifier.base / (1 - classifier.base)))
     priors = section_priors(scored.select("site", "section", _logistic(F.col("evidence") + prior_odds).alias("chance")), work)
     priors = priors.withColumnsRenamed({"site": "of_site", "section": "of_section"})
     rate = F.col("section_rate")
     quality = _logistic(F.col("evidence") + F.log(rate / (1 - rate)))
-    return (scored.join(priors, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section")))
+    return (rows.join(priors, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section")))
             .withColumn("quality", quality).withColumn("keep", F.col("quality") >= reject_below)
             .select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(carry)],
                     F.struct("site", "section", "evidence", "site_rate", "section_rate", "quality", "keep").alias("judged")))

@@ -37,6 +37,10 @@ class Workspace:
         self._made.add(name)
         return self._spark.read.schema(df.schema).parquet(path)
 
+    def drop_all_but(self, *names: str) -> None:
+        """Remove all tables of this workspace except those that a result still reads."""
+        self.drop(*self._made.difference(names))
+
     def drop(self, *names: str) -> None:
         """Remove tables that this workspace wrote and nothing reads any more."""
         for name in names:
