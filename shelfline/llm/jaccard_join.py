@@ -36,6 +36,8 @@ MAX_HASHES = 150
 TOGETHER, SETTLED = 0.5, 0.8
 #: Texts of a band that one task compares, and texts in a block of a cluster.
 BAND_GROUP, BLOCK = 20_000, 256
+#: Rows of small bands that go to a task's function together.
+BUNDLE = 5_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,10 +100,20 @@ def _signed(bands: int, rows: int, n: int):
     return sign
 
 
-def _cluster_band(group: pd.DataFrame) -> pd.DataFrame:
-    """Hang the alike texts of a band together, by signature: each on the first of its cluster."""
-    group = group.sort_values(["leads", "text"], ascending=[False, True])
-    ids, signatures = group["text"].to_numpy(), np.stack([np.frombuffer(s, np.uint8) for s in group["signature"]])
+def _parts(table: pd.DataFrame, by: list[str]) -> list[np.ndarray]:
+    """Row numbers of each group; many small groups share a call to save its overhead."""
+    return list(table.groupby(by, sort=False).indices.values())
+
+
+def _cluster_bands(bundle: pd.DataFrame) -> pd.DataFrame:
+    """Hang the alike texts of each band together, by signature: each on the first of its cluster."""
+    bundle = bundle.sort_values(["leads", "text"], ascending=[False, True], ignore_index=True)
+    ids, signatures = bundle["text"].to_numpy(), np.stack([np.frombuffer(s, np.uint8) for s in bundle["signature"]])
+    found = [_cluster(ids[rows], signatures[rows]) for rows in _parts(bundle, ["band", "value", "group"])]
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
+def _cluster(ids: np.ndarray, signatures: np.ndarray) -> np.ndarray:
     low, rest = np.arange(len(ids)), np.arange(len(ids))
     while len(rest) > 1:
         leader, rest = rest[0], rest[1:]
@@ -111,41 +123,56 @@ def _cluster_band(group: pd.DataFrame) -> pd.DataFrame:
             low[np.isin(low, joined)] = joined[0]
         rest = rest[alike < SETTLED]
     moved = np.flatnonzero(low != np.arange(len(ids)))
-    return pd.DataFrame({"a": ids[moved], "b": ids[low[moved]]})
+    return np.stack([ids[moved], ids[low[moved]]], axis=1)
 
 
 def _verified(similarity: float, n: int):
-    def verify(group: pd.DataFrame) -> pd.DataFrame:
-        """Links within a cluster, or between its blocks ``one`` and ``two``, on full n-gram sets."""
-        grams, starts, _ = ngram_hashes(group["content"].tolist(), n)
-        owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(grams))))
-        values, column = np.unique(grams, return_inverse=True)
-        common = np.zeros((len(group), len(group)), np.float64)
-        step = max(1, 10_000_000 // len(group))
-        order = np.argsort(column, kind="stable")
-        edges = np.searchsorted(column[order], np.arange(0, len(values) + step, step))
-        for i, (low, high) in enumerate(zip(edges, edges[1:])):
-            part = order[low:high]
-            has = np.zeros((len(group), step), np.float32)
-            has[owner[part], column[part] - i * step] = 1
-            common += has @ has.T
-        size = common.diagonal()
-        linked = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-9
-        np.fill_diagonal(linked, False)
-        ids, block = group["text"].to_numpy(), group["block"].to_numpy()
-        low = np.minimum.reduce(ids[None, :], axis=0)
-        while True:
-            reach = np.where(linked, low[None, :], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
-            new = np.minimum(low, reach)
-            if (new == low).all():
-                break
-            low = new
-        if group["one"].iloc[0] != group["two"].iloc[0]:
-            linked &= block[:, None] != block[None, :]
-        return pd.DataFrame({"text": ids, "low": low, "links": linked.sum(axis=1)})
+    def verify(bundle: pd.DataFrame) -> pd.DataFrame:
+        """Links within each cluster, or between its blocks ``one`` and ``two``, on full n-gram sets."""
+        bundle = bundle.reset_index(drop=True)
+        ids, block = bundle["text"].to_numpy(), bundle["block"].to_numpy()
+        across = (bundle["one"] != bundle["two"]).to_numpy()
+        found = []
+        for rows in _parts(bundle, ["root", "one", "two"]):
+            grams, starts, _ = ngram_hashes(bundle["content"].iloc[rows].tolist(), n)
+            linked = _links(grams, starts, similarity)
+            low = _smallest_reached(linked, ids[rows])
+            if across[rows[0]]:
+                linked &= block[rows][:, None] != block[rows][None, :]
+            found.append(np.stack([ids[rows], low, linked.sum(axis=1)], axis=1))
+        return pd.DataFrame(np.concatenate(found), columns=["text", "low", "links"])
     return verify
 
 
+def _links(grams: np.ndarray, starts: np.ndarray, similarity: float) -> np.ndarray:
+    """Which texts are at least so similar, from the number of n-grams that each two have in common."""
+    texts = len(starts)
+    owner = np.repeat(np.arange(texts), np.diff(np.append(starts, len(grams))))
+    values, column = np.unique(grams, return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    step = min(len(values), max(1, 10_000_000 // texts))
+    edges = np.searchsorted(column[order], np.arange(0, len(values) + step, step))
+    common = np.zeros((texts, texts))
+    for i, (low, high) in enumerate(zip(edges, edges[1:])):
+        part = order[low:high]
+        has = np.zeros((texts, step), np.float32)
+        has[owner[part], column[part] - i * step] = 1
+        common += has @ has.T
+    size = common.diagonal()
+    linked = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-9
+    np.fill_diagonal(linked, False)
+    return linked
+
+
+def _smallest_reached(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    low, none = ids, np.iinfo(np.int64).max
+    while True:
+        new = np.minimum(low, np.where(linked, low[None, :], none).min(axis=1))
+        if (new == low).all():
+            return low
+        low = new
+
+
 def jaccard_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
                     words: int = WORDS, recall: float = RECALL) -> DataFrame:
     """Class of each document under links of at least ``similarity``.
@@ -177,7 +204,9 @@ def jaccard_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                                               .otherwise(F.array(F.pmod(F.xxhash64("text"), groups).cast("int")))))
                .select("band", "value", "group", "text", "leads"))
     members = members.join(first.select("text", "signature"), "text")
-    alike = members.groupBy("band", "value", "group").applyInPandas(_cluster_band, "a long, b long")
+    bundles = math.ceil((shared.agg(F.sum("texts")).first()[0] or 1) / BUNDLE)
+    alike = (members.groupBy(F.pmod(F.xxhash64("band", "value", "group"), F.lit(bundles)))
+             .applyInPandas(_cluster_bands, "a long, b long"))
     clusters = work.keep(components(alike, work, "alike"), "clusters")
 
     sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -190,7 +219,8 @@ def jaccard_classes(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
              .withColumn("other", other)
              .select("root", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
                      "block", "text", "content"))
-    checked = work.keep(pairs.groupBy("root", "one", "two").applyInPandas(
+    bundles = math.ceil((blocked.agg(F.sum("blocks")).first()[0] or 1) / BLOCK)
+    checked = work.keep(pairs.groupBy(F.pmod(F.xxhash64("root", "one", "two"), F.lit(bundles))).applyInPandas(
         _verified(similarity, words), "text long, low long, links long"), "checked")
     linked = components(checked.select(F.col("text").alias("a"), F.col("low").alias("b")), work, "linked")
     found = checked.groupBy("text").agg(F.sum("links").alias("links")).join(

@@ -76,7 +76,7 @@ def mix_sources(docs: DataFrame, weight: Column, *, key: str = "doc_id", source:
                                  F.coalesce(F.col(odds), F.lit(0.0)).cast("double").alias("_odds")), "documents")
     per_source = (slim.groupBy(F.col("_source").alias(source))
                   .agg(F.sum("_size").alias("source_size")))
-    repeats = F.col("target") / F.col("source_size")
+    repeats = F.try_divide("target", "source_size")  # null for a source without words
     targets = work.keep(
         source_targets(per_source, source, "source_size", weight, max_repeats)
         .withColumn("_whole", F.coalesce(F.floor(repeats), F.lit(0)).cast("long"))
