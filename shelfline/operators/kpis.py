@@ -4,17 +4,17 @@ All "latest" dates come from the data (a scalar subquery on Silver), never
 from the clock. Daily tables have one row per order date, so their size is
 bounded by the date span rather than by the number of lines: order dates
 only parse with four-digit years, so there are never more than about 3.65
-million of them, which one ordered window task handles. The span is checked
-again, more tightly, before a per-day calendar is broadcast.
+million of them, which one ordered window task handles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest calendar (days) that is broadcast as a lookup table for ranges.
-MAX_BROADCAST_DAYS = 200_000
+# Every order date is one of 2**DAY_LEVELS days counted from the day before the year 0.
+DAY_LEVELS = 22
+DAYS_TO_EPOCH = 719_529
 
 
 def daily_kpis(silver: DataFrame) -> DataFrame:
@@ -141,99 +141,80 @@ def kpi_totals(kpis: DataFrame, start=None, end=None) -> DataFrame:
                         F.count(F.lit(1)).alias("days"))
 
 
-def _calendar(kpis: DataFrame) -> DataFrame:
-    """Running totals on every calendar day of the data's span.
+def _day_number(date: Column | str) -> Column:
+    """Days since the day before the year 0, kept inside the days that a range can cover."""
+    return F.greatest(F.least(F.unix_date(date) + DAYS_TO_EPOCH, F.lit((1 << DAY_LEVELS) - 1)), F.lit(0))
 
-    Columns: day, rows_le (daily rows on or before day), revenue_le, orders_le.
-    One row per day between the first and last order date, so a range total
-    becomes two equality lookups instead of a range join.
-    """
-    bounds = kpis.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    joined = days.join(kpis.select(F.col("order_date").alias("day"), "revenue", "orders"),
-                       "day", "left")
-    return joined.select(
-        "day",
-        F.sum(F.when(F.col("orders").isNotNull(), 1).otherwise(0)).over(w).cast("long").alias("rows_le"),
-        F.sum(F.coalesce("revenue", F.lit(0.0))).over(w).alias("revenue_le"),
-        F.sum(F.coalesce("orders", F.lit(0))).over(w).cast("long").alias("orders_le"),
-    )
-
-
-def _check_span(kpis: DataFrame) -> None:
-    """Refuse to broadcast a calendar longer than ``MAX_BROADCAST_DAYS``."""
-    span = kpis.agg(F.datediff(F.max("order_date"), F.min("order_date"))).first()[0]
-    if span is not None and span + 1 > MAX_BROADCAST_DAYS:
-        raise ValueError(f"order dates span {span + 1} days; more than {MAX_BROADCAST_DAYS} "
-                         "cannot be broadcast as a calendar")
-
-
-def _clamped_ranges(requests: DataFrame, kpis: DataFrame) -> DataFrame:
-    """Requests with their effective [lo, hi] inside the data's span.
-
-    A range applies only when both ends are given; otherwise every date is in.
+
+def _by_block(daily: DataFrame) -> DataFrame:
+    """Each daily row once for every aligned block of 1, 2, 4, ... days that holds it."""
+    return (daily.withColumn("__level", F.explode(F.sequence(F.lit(0), F.lit(DAY_LEVELS))))
+            .withColumn("__block", F.expr("shiftright(__day, __level)")).drop("__day"))
+
+
+def _ranges_in_blocks(requests: DataFrame) -> DataFrame:
+    """Each distinct range once for every block of the few that exactly tile it.
+
+    A range applies only when both ends are given; otherwise it covers all
+    days. Of each size, at most one block lies at either end of a range, so
+    even the longest takes about forty, and reversed ranges take none.
     """
-    first = kpis.agg(F.min("order_date")).scalar()
-    last = kpis.agg(F.max("order_date")).scalar()
+    levels = F.sequence(F.lit(0), F.lit(DAY_LEVELS))
+    tiled = (requests.select("__from", "__to").distinct()
+             .withColumn("__level", F.explode(levels))
+             # First block that starts inside the range, and the one after the last that ends inside it.
+             .withColumn("__a", F.expr("shiftright(__from + shiftleft(1, __level) - 1, __level)"))
+             .withColumn("__b", F.expr("shiftright(__to + 1, __level)"))
+             .where("__a < __b"))
+    # A pair of neighbours is left to the next size, so only odd ends remain.
+    ends = F.array_compact(F.array(F.when(F.col("__a") % 2 == 1, F.col("__a")),
+                                   F.when(F.col("__b") % 2 == 1, F.col("__b") - 1)))
+    return tiled.select("__from", "__to", "__level", F.explode(ends).alias("__block"))
+
+
+def _with_ends(requests: DataFrame) -> DataFrame:
     both = F.col("range_start").isNotNull() & F.col("range_end").isNotNull()
-    return (requests
-            .withColumn("__lo", F.when(both, F.greatest("range_start", first)).otherwise(first))
-            .withColumn("__hi", F.when(both, F.least("range_end", last)).otherwise(last)))
+    return requests.select(
+        "request_id",
+        F.when(both, _day_number("range_start")).otherwise(0).alias("__from"),
+        F.when(both, _day_number("range_end")).otherwise((1 << DAY_LEVELS) - 1).alias("__to"))
 
 
 def kpi_range_totals(kpis: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request: revenue, orders and day count over daily rows in range.
 
-    Totals are differences of running sums looked up at the range's two ends,
-    so each request costs two broadcast hash lookups, whatever its length.
+    Revenue is added up over blocks of days inside the range. Nothing is ever
+    subtracted, so a huge amount outside the range can't blur the total.
     """
-    # The daily table is read four times below; it has one row per date.
-    kpis = kpis.cache()
-    _check_span(kpis)
-    cal = F.broadcast(_calendar(kpis))
-    ranges = _clamped_ranges(requests.select("request_id", "range_start", "range_end"), kpis)
-    hi = cal.select(F.col("day").alias("__hi"), F.col("rows_le").alias("__r_hi"),
-                    F.col("revenue_le").alias("__v_hi"), F.col("orders_le").alias("__o_hi"))
-    lo = cal.select(F.date_add("day", 1).alias("__lo"), F.col("rows_le").alias("__r_lo"),
-                    F.col("revenue_le").alias("__v_lo"), F.col("orders_le").alias("__o_lo"))
-    joined = ranges.join(hi, "__hi", "left").join(lo, "__lo", "left")
-    nonempty = F.col("__lo") <= F.col("__hi")
-    return joined.select(
-        "request_id",
-        F.when(nonempty, F.col("__v_hi") - F.coalesce("__v_lo", F.lit(0.0))).otherwise(F.lit(0.0)).alias("revenue"),
-        F.when(nonempty, F.col("__o_hi") - F.coalesce("__o_lo", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("orders"),
-        F.when(nonempty, F.col("__r_hi") - F.coalesce("__r_lo", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("days"),
-    )
+    ranges = _with_ends(requests)
+    blocks = (_by_block(kpis.select(_day_number("order_date").alias("__day"), "revenue", "orders"))
+              .groupBy("__level", "__block")
+              .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("days")))
+    totals = (_ranges_in_blocks(ranges).join(blocks, ["__level", "__block"]).groupBy("__from", "__to")
+              .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.sum("days").alias("days")))
+    return ranges.join(totals, ["__from", "__to"], "left").select(
+        "request_id", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("days", F.lit(0)).cast("long").alias("days"))
 
 
 def kpi_range_series(kpis: DataFrame, requests: DataFrame, rows: int = 7) -> DataFrame:
     """Per request and selected date: revenue and its trailing mean in range.
 
     The mean covers this row and up to ``rows - 1`` earlier rows of the same
-    selection. Once a row has ``rows - 1`` selected rows before it, that is
-    the whole-history moving average; before that it is the running mean
-    since the range start. Both come from broadcast lookups, so the (large)
-    request-by-date output is produced without any shuffle or window.
+    selection. Each day carries its means over 1 to ``rows`` rows; the longest
+    that starts inside the range is taken, so the (large) request-by-date
+    output needs no window.
     """
-    kpis = kpis.cache()
-    _check_span(kpis)
-    w = Window.orderBy("order_date").rowsBetween(-(rows - 1), 0)
-    daily = F.broadcast(kpis.select("order_date", "revenue",
-                                    F.avg("revenue").over(w).alias("__full_avg")))
-    cal = F.broadcast(_calendar(kpis))
-    ranges = _clamped_ranges(requests.select("request_id", "range_start", "range_end"), kpis)
-    start = cal.select(F.date_add("day", 1).alias("__lo"), F.col("rows_le").alias("__r0"),
-                       F.col("revenue_le").alias("__v0"))
-    ranges = (ranges.where(F.col("__lo") <= F.col("__hi"))
-              .join(start, "__lo", "left")
-              .withColumn("order_date", F.explode(F.sequence("__lo", "__hi"))))
-    at = cal.select(F.col("day").alias("order_date"), F.col("rows_le").alias("__r"),
-                    F.col("revenue_le").alias("__v"))
-    series = ranges.join(daily, "order_date").join(at, "order_date")
-    k = F.col("__r") - F.coalesce("__r0", F.lit(0))
-    running = (F.col("__v") - F.coalesce("__v0", F.lit(0.0))) / k
-    return series.select(
-        "request_id", "order_date", "revenue",
-        F.when(k >= rows, F.col("__full_avg")).otherwise(running).alias("revenue_7d_avg"),
-    )
+    by_date = Window.orderBy("order_date")
+    means = [F.struct(F.lag("__day", n).over(by_date).alias("start"),
+                      F.avg("revenue").over(by_date.rowsBetween(-n, 0)).alias("mean")).alias(f"__mean{n}")
+             for n in range(rows)]
+    daily = _by_block(kpis.withColumn("__day", _day_number("order_date"))
+                      .select("order_date", "revenue", "__day", *means))
+    in_range = _ranges_in_blocks(_with_ends(requests)).join(daily, ["__level", "__block"])
+    longest = F.coalesce(*[F.when(F.col(f"__mean{n}.start") >= F.col("__from"), F.col(f"__mean{n}.mean"))
+                           for n in reversed(range(rows))])
+    series = in_range.select("__from", "__to", "order_date", "revenue", longest.alias("revenue_7d_avg"))
+    return _with_ends(requests).join(series, ["__from", "__to"]).select(
+        "request_id", "order_date", "revenue", "revenue_7d_avg")

@@ -116,6 +116,22 @@ def test_range_series_restarts_at_the_range_start(spark, silver):
     assert totals == {1: (85.0, 5, 4), 2: (0.0, 0, 0), 3: (125.0, 7, 5)}
 
 
+def test_amounts_and_dates_outside_a_range_leave_it_alone(spark):
+    # Made-up lines for this test: a huge amount before the range and a date typed as the year 9999.
+    silver = silver_rows(spark, [("H1", d(2024, 1, 1), "S1", "K1", 1, 1e20), ("H2", d(2024, 5, 1), "S1", "K1", 2, 10.0),
+                                 ("H3", d(2024, 5, 3), "S1", "K1", 1, 40.0), ("H4", d(9999, 12, 31), "S1", "K1", 1, 5.0)])
+    requests = spark.createDataFrame(
+        [(1, d(2024, 4, 1), d(2024, 6, 1)), (1, d(2024, 4, 1), d(2024, 6, 1)), (2, d(2024, 5, 3), d(9999, 12, 31)),
+         (3, d(2024, 5, 2), d(2024, 5, 2)), (4, d(2024, 5, 3), d(2024, 5, 3))],
+        "request_id bigint, range_start date, range_end date")
+    daily = kpis.daily_kpis(silver)
+    totals = sorted(tuple(r) for r in kpis.kpi_range_totals(daily, requests).collect())
+    assert totals == [(1, 60.0, 2, 2), (1, 60.0, 2, 2), (2, 45.0, 2, 2), (3, 0.0, 0, 0), (4, 40.0, 1, 1)]
+    series = {tuple(r) for r in kpis.kpi_range_series(daily, requests).collect()}
+    assert series == {(1, d(2024, 5, 1), 20.0, 20.0), (1, d(2024, 5, 3), 40.0, 30.0), (2, d(2024, 5, 3), 40.0, 40.0),
+                      (2, d(9999, 12, 31), 5.0, 22.5), (4, d(2024, 5, 3), 40.0, 40.0)}
+
+
 def test_snapshot_at_zero_is_the_scoring_set(silver):
     a = features.store_snapshot(silver, 0)
     b = features.churn_scoring_set(silver)
