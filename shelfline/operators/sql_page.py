@@ -32,8 +32,10 @@ from pyspark.sql import functions as F
 # information separators U+001C..U+001F).
 _WS = r"[\s\u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000\u001C-\u001F]"
 _LEADING_KEYWORD = r"(?iu)\A(select|with|describe|show)([^\p{L}\p{N}_]|\z)"
-_FORBIDDEN_CALLS = re.compile(r"\b(reflect|java_method|try_reflect)\(|ScriptTransformation",
-                              re.IGNORECASE)
+# Plan nodes that call Java methods or external scripts.
+_FORBIDDEN_NODES = re.compile(r"\.(CallMethodViaReflection|TryReflect|ScriptTransformation)\b")
+#: Why the text rule turns a statement down.
+TEXT_RULE = "A statement starts with SELECT, WITH, DESCRIBE or SHOW and holds no ';' before its end."
 
 # Python-side twins of the patterns above, for single statements.
 _PY_WS = (" \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
@@ -86,7 +88,8 @@ def guarded_session(spark: SparkSession) -> SparkSession:
 
 
 def _analysed_plan(df: DataFrame) -> str:
-    return df._jdf.queryExecution().analyzed().toString()
+    """Every node and expression of the plan; the printed plan leaves out all but the first columns."""
+    return df._jdf.queryExecution().analyzed().toJSON()
 
 
 def readonly_sql(spark: SparkSession, text: str | None,
@@ -98,12 +101,12 @@ def readonly_sql(spark: SparkSession, text: str | None,
     """
     statement = normalise_statement(text)
     if not text_check(statement):
-        raise RefusedStatement("Only a single SELECT / WITH / DESCRIBE / SHOW statement is allowed.")
+        raise RefusedStatement(TEXT_RULE)
     session = guarded_session(spark)
     keyword = _PY_KEYWORD.match(statement).group(1).lower()
     if keyword in ("select", "with"):
         probe = session.sql(f"SELECT * FROM ({statement}\n) AS __readonly_probe", args=args)
-        if _FORBIDDEN_CALLS.search(_analysed_plan(probe)):
+        if _FORBIDDEN_NODES.search(_analysed_plan(probe)):
             raise RefusedStatement("Statements may not call Java methods or external scripts.")
         return session.sql(statement, args=args)
     # DESCRIBE and SHOW run eagerly and only read catalog metadata.

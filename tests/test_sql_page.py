@@ -66,12 +66,43 @@ def test_unknown_column_raises_sparks_error(spark, tables):
     "SELECT reflect('java.lang.Math', 'abs', -1)",
     "SELECT IDENTIFIER(concat('ref', 'lect'))('java.lang.Math', 'abs', -1)",
     "SELECT java_method('java.lang.Math', 'abs', -1)",
+    "SELECT " + ", ".join(f"{i} AS c{i}" for i in range(40)) + ", reflect('java.lang.Math', 'abs', -1) AS c40",
+    "SELECT struct(" + ", ".join(map(str, range(40))) + ", reflect('java.lang.Math', 'abs', -1)) AS wide",
+    "SELECT id FROM silver_sales WHERE id IN (SELECT reflect('java.lang.Math', 'abs', -1) FROM silver_sales)",
 ])
 def test_refused(spark, tables, text):
     with pytest.raises(RefusedStatement):
         readonly_sql(spark, text)
 
 
+def test_views_that_call_java_are_refused_and_text_about_them_is_not(spark, tables):
+    spark.sql("CREATE OR REPLACE VIEW silver_calls AS SELECT reflect('java.lang.Math', 'abs', -1) AS x")
+    with pytest.raises(RefusedStatement):
+        readonly_sql(spark, "SELECT * FROM silver_calls")
+    spark.sql("DROP VIEW silver_calls")
+    assert readonly_sql(spark, "SELECT 'reflect(' AS note").first().note == "reflect("
+
+
+def test_page_returns_rows_and_full_errors(spark, tables, tmp_path, monkeypatch):
+    from shelfline.plans import sql_page as page
+    monkeypatch.setattr(page, "ensure_built", lambda *a, **k: None)
+    # Made-up submissions for this test.
+    spark.createDataFrame([
+        (1, "SELECT id, revenue FROM silver_sales WHERE id < 2 ORDER BY id DESC;"),
+        (2, "SELECT id, revenue FROM silver_sales WHERE id < 2 ORDER BY id DESC"),
+        (3, "SELECT CAST(concat(id, 'x') AS INT) AS n FROM silver_sales"), (4, "DROP TABLE silver_sales"),
+        (5, "SELECT id FROM silver_sales WHERE id > 99"), (6, None)],
+        "submission_id bigint, sql_text string").write.parquet(str(tmp_path / "sql_submissions.parquet"))
+    got = {}
+    for r in page.readonly_sql(spark, str(tmp_path)).orderBy("submission_id", "place").collect():
+        got.setdefault(r.submission_id, []).append((r.status, r.answered_by, r.row))
+        assert (r.error is None) == (r.status == "ok")
+        assert r.submission_id != 3 or "CAST_INVALID_INPUT" in r.error
+    assert got == {1: [("ok", 1, '{"id":1,"revenue":2}'), ("ok", 1, '{"id":0,"revenue":0}')], 2: [("ok", 1, None)],
+                   3: [("error", 3, None)], 4: [("refused", None, None)], 5: [("ok", 5, None)],
+                   6: [("refused", None, None)]}
+
+
 def test_write_inside_with_never_runs(spark, tables):
     with pytest.raises(Exception):
         readonly_sql(spark, "WITH t AS (SELECT * FROM silver_sales) INSERT INTO silver_sales SELECT * FROM t")
@@ -101,10 +132,13 @@ def test_page_over_a_real_build(spark, sf0001):
                      "gold_demand_features", "silver_quarantine", "silver_sales"]
     outcomes = page.readonly_sql(spark, sf0001).collect()
     submitted = spark.read.parquet(f"{sf0001}/sql_submissions.parquet").count()
-    assert len(outcomes) == submitted
+    assert len({r.submission_id for r in outcomes}) == submitted
     for r in outcomes:
         assert r.status in ("ok", "refused", "error")
         assert (r.status == "refused") == (not r.passes_text_check) or "Java" in (r.error or "")
         if r.status == "ok":
-            assert r.row_count is not None
+            assert r.result_schema is not None
+            assert r.row is None or r.answered_by == r.submission_id
+    assert (sum(r.statement == "SELECT * FROM silver_sales" and r.row is not None for r in outcomes)
+            in (0, spark.table("silver_sales").count()))
     assert spark.table("silver_sales").count() > 0
