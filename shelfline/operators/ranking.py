@@ -10,8 +10,8 @@ rows (or the NULL key) would be sorted by a single task. This module routes:
 * Hot keys, found on a seeded sample: ranked like Spark's ``zipWithIndex``.
   Their rows are range-partitioned on (key, order..., tie-break) so one key
   spans many tasks, sorted inside each task, and numbered by position plus
-  the row count of the same key in all earlier partitions. The per-partition
-  count table has at most (partitions x hot keys) rows and is broadcast.
+  the row count of the same key in all earlier partitions. Hot keys are a
+  table, never a list, so there is no limit on their number.
 * All other keys: the plain window.
 
 Every path gives the exact rank; routing only changes the physical plan.
@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_KEY_ROWS = 5_000_000
 # A global order over at most this many rows is one window task.
 SMALL_GLOBAL_ROWS = 2_000_000
-# At most this many hot keys are routed (the list is broadcast as a set).
-MAX_HOT_KEYS = 10_000
 NULL_SALT_BUCKETS = 1024
 
 _SALT = "__rank_salt"
@@ -50,19 +48,18 @@ def _window_rank(df: DataFrame, key: str, order: list[str], out: str,
             .drop(_SALT))
 
 
-def _hot_keys(df: DataFrame, key: str, hot_key_rows: int) -> list:
+def _hot_keys(df: DataFrame, key: str, hot_key_rows: int) -> DataFrame | None:
     # No key can hold more rows than the whole input; counting prunes every
     # column, so small inputs skip the sampling pass.
     if df.select(F.lit(1)).count() <= hot_key_rows:
-        return []
+        return None
     fraction = 1.0 if hot_key_rows < 100_000 else min(1.0, 200_000 / hot_key_rows)
     sampled = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:
         sampled = sampled.sample(fraction=fraction, seed=17)
     threshold = max(1.0, hot_key_rows * fraction * (0.5 if fraction < 1.0 else 1.0))
-    rows = (sampled.groupBy(key).count().where(F.col("count") > threshold)
-            .orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
-    return [r[0] for r in rows]
+    hot = sampled.groupBy(key).count().where(F.col("count") > threshold).select(key).checkpoint(eager=True)
+    return None if hot.isEmpty() else hot
 
 
 def _range_rank(hot: DataFrame, key: str, order: list[str], out: str,
@@ -80,8 +77,7 @@ def _range_rank(hot: DataFrame, key: str, order: list[str], out: str,
                                                F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(key).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    return (laid_out.join(F.broadcast(offsets.select(_PID, key, "__first", "__offset")),
-                          [_PID, key])
+    return (laid_out.join(offsets.select(_PID, key, "__first", "__offset"), [_PID, key])
             .withColumn(out, (F.col(_POS) - F.col("__first") + 1 + F.col("__offset")).cast("long"))
             .drop(_TIE, _PID, _POS, "__first", "__offset"))
 
@@ -96,16 +92,15 @@ def rank_within_key(df: DataFrame, key: str, order: list[str], out: str,
     ``hot_key_rows=0`` skips hot-key detection (plain window only).
     """
     hot_key_rows = DEFAULT_HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows
-    hot = _hot_keys(df, key, hot_key_rows) if hot_key_rows > 0 else []
-    if not hot:
+    hot = _hot_keys(df, key, hot_key_rows) if hot_key_rows > 0 else None
+    if hot is None:
         return _window_rank(df, key, order, out, null_salt_buckets)
     spark = df.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot)
-    cold = _window_rank(df.where(~is_hot | F.col(key).isNull()), key, order, out,
-                        null_salt_buckets)
-    warm = _range_rank(df.where(is_hot), key, order, out, partitions)
-    return cold.unionByName(warm)
+    # Rows without a key match no hot key and stay with the cold ones.
+    cold = _window_rank(df.join(hot, key, "left_anti"), key, order, out, null_salt_buckets)
+    warm = _range_rank(df.join(hot, key, "left_semi"), key, order, out, partitions)
+    return cold.unionByName(warm).select(*df.columns, out)
 
 
 def global_rank(df: DataFrame, order: list, out: str,
