@@ -1,9 +1,10 @@
 """Run a job from the command line.
 
     python -m shelfline build   <folder>   # Bronze, Silver, quarantine, Gold
+    python -m shelfline build-csv <folder> # the same from a log of header CSV files in <folder>
     python -m shelfline refresh <folder>   # build, train both models, score churn
 
-``<folder>`` holds the landed tables as ``<name>.parquet``. The session comes
+Otherwise ``<folder>`` holds the landed tables as ``<name>.parquet``. The session comes
 from ``spark-submit`` settings when run on a cluster.
 """
 
@@ -13,10 +14,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from shelfline.plans.medallion import medallion_build
+from shelfline.plans.medallion import build_from_csv, medallion_build
 from shelfline.plans.refresh import nightly_refresh
 
-JOBS = {"build": medallion_build, "refresh": nightly_refresh}
+JOBS = {"build": medallion_build, "build-csv": build_from_csv, "refresh": nightly_refresh}
 
 
 def main(argv: list[str]) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import kpis
+from shelfline.operators import kpis, regions
 from shelfline.plans.common import quarantine, silver
 from shelfline.plans.medallion import daily_kpis_view
 from shelfline.sources.tables import read_source
@@ -71,6 +71,12 @@ def top_stores(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return kpis.top_by_revenue(silver(spark, folder), "store_id", k)
 
 
+def region_category_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily KPIs per sales region and product category, by the master data of each day."""
+    return regions.region_category_kpis(silver(spark, folder), read_source(spark, folder, "store_master"),
+                                        read_source(spark, folder, "product_master"))
+
+
 def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Tiles per date-range request: in-range revenue and orders, and the
     range-independent active stores and data quality.

@@ -6,10 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.plans.medallion import SALES_FIELDS
 from shelfline.sources.csv import export_csv, read_csv_text
 from shelfline.sources.tables import read_source, storage_root
 
-BUSINESS_COLUMNS = ["order_id", "order_date", "store_id", "sku", "quantity", "unit_price"]
+BUSINESS_COLUMNS = SALES_FIELDS
 
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ persisted once so Silver and quarantine come from a single ranking shuffle.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,13 @@ from shelfline.operators.features import churn_features, churn_scoring_set, dema
 from shelfline.concurrency import run_concurrently
 from shelfline.plans.progress import mark_done
 from shelfline.sources.bronze import audit_columns
+from shelfline.sources.csv import read_csv_log
 from shelfline.sources.tables import (marks, publish_view, qualified, read_source, set_mark,
                                       source_fingerprint, table_exists, table_path, write_table)
 
+#: Columns of a sales log that arrives as CSV.
+SALES_FIELDS = ["order_id", "order_date", "store_id", "sku", "quantity", "unit_price"]
+
 BRONZE = "bronze_sales"
 SILVER = "silver_sales"
 QUARANTINE = "silver_quarantine"
@@ -138,6 +144,17 @@ def medallion_build(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
+def build_from_csv(spark: SparkSession, path: str, database: str | None = None) -> DataFrame:
+    """Whole batch build from a log of header CSV files; row count per table.
+
+    The files form one log in order of their names. CSV carries no landing time, so
+    all records get that of this run, and their place in the log decides which comes first.
+    """
+    landed = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    log = read_csv_log(spark, path, SALES_FIELDS).withColumn("received_at", landed)
+    return run_build(spark, log, database)
+
+
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the sales log as bronze_sales and return the written table."""
     return ingest_bronze(read_source(spark, folder, "sales_log"))

@@ -53,8 +53,8 @@ def demand_baseline_mae(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.baseline_mae(evaluation.time_split(_demand(spark, folder)))
 
 
-def train_and_save_demand(spark: SparkSession, folder: str,
-                          rounds: int = models.DEMAND_ROUNDS) -> DataFrame:
+def _fit_demand(spark: SparkSession, folder: str, rounds: int) -> tuple[models.DemandModel, DataFrame]:
+    """Train and save; the model as it is in memory, and its measures."""
     demand = _demand(spark, folder).cache()
     codes = models.category_codes(demand).cache()
     split = evaluation.time_split(demand).cache()
@@ -63,8 +63,13 @@ def train_and_save_demand(spark: SparkSession, folder: str,
     mark_done(spark, folder, "train_demand")
     measured = metrics.first()
     baseline = evaluation.baseline_mae(split).first().baseline_mae
-    return spark.createDataFrame([(measured.model_mae, baseline, measured.test_rows)],
-                                 "model_mae double, baseline_mae double, test_rows bigint")
+    return final, spark.createDataFrame([(measured.model_mae, baseline, measured.test_rows)],
+                                        "model_mae double, baseline_mae double, test_rows bigint")
+
+
+def train_and_save_demand(spark: SparkSession, folder: str,
+                          rounds: int = models.DEMAND_ROUNDS) -> DataFrame:
+    return _fit_demand(spark, folder, rounds)[1]
 
 
 def demand_model_training(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +86,9 @@ def churn_model_path(spark: SparkSession, folder: str) -> str | None:
 
 
 def demand_model(spark: SparkSession, folder: str) -> models.DemandModel:
-    """The newest saved demand model for this input, trained first if missing."""
+    """The newest saved demand model for this input; if there is none, one trained and saved now."""
     if demand_model_path(spark, folder) is None:
-        train_and_save_demand(spark, folder)
+        return _fit_demand(spark, folder, models.DEMAND_ROUNDS)[0]
     return models.DemandModel.load(spark, demand_model_path(spark, folder))
 
 
@@ -194,13 +199,26 @@ def churn_score_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- round trip
 
+def save_copies(spark: SparkSession, folder: str, demand: models.DemandModel, churn: PipelineModel) -> tuple[str, str]:
+    """Save both models, as they are in memory, to new folders."""
+    paths = [new_version(spark, f"{model_folder(spark, folder)}/copies/{kind}") for kind in ("demand", "churn")]
+    demand.save(paths[0])
+    churn.write().save(paths[1])
+    return paths[0], paths[1]
+
+
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Predictions of both saved models before and after a reload in a new session."""
-    demand = demand_model(spark, folder)
-    churn = churn_model(spark, folder)
+    """Predictions of both models in memory, and of copies saved now and reloaded in a new session."""
+    demand, churn = demand_model(spark, folder), churn_model(spark, folder)
+    return compare_copies(spark, folder, demand, churn, *save_copies(spark, folder, demand, churn))
+
+
+def compare_copies(spark: SparkSession, folder: str, demand: models.DemandModel, churn: PipelineModel,
+                   demand_path: str, churn_path: str) -> DataFrame:
+    """Each request's and store's prediction by the models in memory and by those in the two folders."""
     fresh = spark.newSession()
-    demand_again = models.DemandModel.load(fresh, demand_model_path(spark, folder))
-    churn_again = PipelineModel.load(churn_model_path(spark, folder))
+    demand_again = models.DemandModel.load(fresh, demand_path)
+    churn_again = PipelineModel.read().session(fresh).load(churn_path)
 
     requests = _requests(spark, folder).cache()
     before = score_requests(demand, requests).select("request_id", F.col("predicted_units").alias("before"))

@@ -9,7 +9,7 @@ many part files, so reading them back stays parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -38,13 +38,31 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     ``columns`` names the expected header; an empty field and a missing value
     both come back as NULL.
     """
+    return _text_files(spark, path, columns).select(_filled(columns))
+
+
+def read_csv_log(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Like :func:`read_csv_text`, with ``source_file`` and ``line_no``, which put the records in order.
+
+    ``line_no`` rises from record to record of a file, with gaps between files: a
+    file with line breaks inside fields is read by one task from start to end.
+    """
+    files = _text_files(spark, path, columns)
+    return files.select(F.col("_metadata.file_name").alias("source_file"),
+                        F.monotonically_increasing_id().alias("line_no"), *_filled(columns))
+
+
+def _filled(columns: list[str]) -> list[Column]:
+    return [F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns]
+
+
+def _text_files(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     schema = StructType([StructField(c, StringType(), True) for c in columns])
-    df = (spark.read.options(**_OPTIONS)
-          .option("multiLine", "true")
-          .option("enforceSchema", "false")
-          .option("ignoreLeadingWhiteSpace", "false")
-          .option("ignoreTrailingWhiteSpace", "false")
-          .option("mode", "FAILFAST")
-          .schema(schema)
-          .csv(path))
-    return df.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
+    return (spark.read.options(**_OPTIONS)
+            .option("multiLine", "true")
+            .option("enforceSchema", "false")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("mode", "FAILFAST")
+            .schema(schema)
+            .csv(path))

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("sales_log", "kpi_requests", "forecast_requests", "sql_submissions")
+TABLES = ("sales_log", "kpi_requests", "forecast_requests", "sql_submissions", "store_master", "product_master")
 
 
 def data_dir() -> str:
