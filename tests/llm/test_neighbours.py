@@ -26,6 +26,12 @@ def test_walks_widen_until_they_find_the_nearest(spark, monkeypatch):
     assert _found_part(spark, vectors, 40) >= 0.94
 
 
+def test_near_copies_keep_their_order(spark):
+    chance = np.random.default_rng(2)
+    crowd = chance.normal(size=64) + chance.normal(size=(3000, 64)) * 0.004
+    assert _found_part(spark, crowd.astype(np.float32), 60) >= 0.94
+
+
 def test_small_and_odd_tables(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [2.0, 0.0]), (4, [0.0, 1.0]), (5, [0.0, 0.0]), (6, None), (7, [float("nan"), 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
