@@ -3,9 +3,10 @@
 A run of five words is an anchor when the smallest of its words' hashes lies at
 one of its ends. That depends on the run alone and not on what surrounds it, so
 passages that two documents share give the same anchors in both, wherever they
-stand. The fingerprint lists the anchors with the smallest hashes in the order of
-the text; the part of anchors that two fingerprints share estimates how alike
-the documents are.
+stand. The fingerprint lists all anchors in the order of the text, beside their
+positions, so that even a short passage of a long text can be found and placed.
+The part of anchors that two documents share tells how alike they are; a passage
+counts the same wherever it stands.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from shelfline.sources.tables import read_source
 
 WORDS = 5
-ANCHORS = 64
 #: Stands before and after the text, below every hash, so that short texts have anchors too.
 EDGE = -(2 ** 63)
 ROWS_PER_GROUP, MAX_GROUPS = 500, 20_000
@@ -29,8 +29,11 @@ def _let(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def anchors(text: Column, words: int = WORDS, size: int = ANCHORS) -> Column:
-    """The at most ``size`` smallest 32-bit anchors of a text, in the order of the text."""
+def anchors(text: Column, words: int = WORDS) -> Column:
+    """All anchors of a text in its order: ``mark``, 32 bits of hash, and ``at``, the number of the first word.
+
+    Words count from 0; runs that begin before the text have numbers below.
+    """
     edge = F.array(*[F.lit(EDGE)] * (words - 1))
     hashes = F.transform(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
 
@@ -38,25 +41,20 @@ def anchors(text: Column, words: int = WORDS, size: int = ANCHORS) -> Column:
         def anchor(first: Column, i: Column) -> Column:
             rest = [F.get(run, i + n) for n in range(1, words)]
             return F.when(F.least(*rest[:-1]) >= F.least(first, rest[-1]),
-                          F.shiftrightunsigned(F.xxhash64(first, *rest), 32))
-        return F.array_distinct(F.array_compact(F.transform(F.slice(run, 1, F.size(run) - (words - 1)), anchor)))
-
-    def smallest(found: Column) -> Column:
-        return F.when(F.size(found) <= size, found).otherwise(
-            _let(F.element_at(F.sort_array(found), size), lambda last: F.filter(found, lambda a: a <= last)))
+                          F.struct(F.shiftrightunsigned(F.xxhash64(first, *rest), 32).alias("mark"), (i - (words - 1)).alias("at")))
+        return F.array_compact(F.transform(F.slice(run, 1, F.size(run) - (words - 1)), anchor))
 
-    return _let(_let(F.concat(edge, hashes, edge), closed), smallest)
+    return _let(F.concat(edge, hashes, edge), closed)
 
 
 def fingerprint(found: Column) -> Column:
-    """Anchors as text, eight hexadecimal digits each."""
-    return F.array_join(F.transform(found, lambda a: F.lpad(F.lower(F.hex(a)), 8, "0")), "")
+    """Marks of anchors as text, eight hexadecimal digits each."""
+    return F.array_join(F.transform(found["mark"], lambda a: F.lpad(F.lower(F.hex(a)), 8, "0")), "")
 
 
-def likeness(one: Column, two: Column, size: int = ANCHORS) -> Column:
-    """The part of the smallest anchors of both documents that they share."""
-    both = F.slice(F.sort_array(F.array_union(one, two)), 1, size)
-    return _let(both, lambda b: F.size(F.array_intersect(F.array_intersect(b, one), two)) / F.size(b))
+def likeness(one: Column, two: Column) -> Column:
+    """The part of the different anchors of both documents that they share."""
+    return F.size(F.array_intersect(one["mark"], two["mark"])) / F.size(F.array_union(one["mark"], two["mark"]))
 
 
 def with_next(docs: DataFrame, carried: list[str], *, key: str = "doc_id") -> DataFrame:
@@ -94,20 +92,21 @@ def edited(text: Column, following: Column) -> Column:
 def fingerprints(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint of each document and how it stands up to an edit of half the text.
 
-    Returns ``key``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited`` and ``near_next``, a row per row of
-    ``docs``. A null text counts as empty. Equal texts have equal fingerprints,
+    Returns ``key``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``positions``,
+    ``edited_fingerprint``, ``edited_positions``, ``near_edited`` and ``near_next``,
+    a row per row of ``docs``. Positions are those of the anchors, in words. A null text counts as empty. Equal texts have equal fingerprints,
     and the empty text has one as well. ``key`` is an integer.
     """
     plain = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    paired = with_next(plain.withColumn("anchors", anchors(F.col("text"))), ["text", "anchors"], key="id")
-    changed = paired.withColumn("edited", edited(F.col("text"), F.col("next_text"))).withColumn(
-        "edited_anchors", anchors(F.col("edited")))
-    return changed.select(
-        F.col("id").alias(key), F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("anchors")).alias("fingerprint"), fingerprint(F.col("edited_anchors")).alias("edited_fingerprint"),
-        likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
-        likeness(F.col("anchors"), F.col("next_anchors")).alias("near_next"))
+    paired = with_next(plain, ["text"], key="id").withColumn("edited", edited(F.col("text"), F.col("next_text")))
+    found = paired.select("id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                          *[anchors(F.col(name)).alias(name) for name in ("text", "edited", "next_text")])
+    return found.select(
+        F.col("id").alias(key), "n_chars", "edited_sha256",
+        fingerprint(F.col("text")).alias("fingerprint"), F.col("text.at").alias("positions"),
+        fingerprint(F.col("edited")).alias("edited_fingerprint"), F.col("edited.at").alias("edited_positions"),
+        likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("text"), F.col("next_text")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,16 @@ def test_fingerprints_follow_the_text(spark):
     assert fingerprints(docs.limit(0)).count() == 0
 
 
+def test_fingerprints_place_a_short_passage_of_long_texts(spark):
+    a, b, passage = _texts(6, 1, 20_000)[0], _texts(7, 1, 20_000)[0], _texts(8, 1, 50)[0]
+    a[3000:3000], b[15_000:15_000] = passage, passage
+    docs = spark.createDataFrame([(1, " ".join(a)), (2, " ".join(b))], "doc_id long, text string")
+    one, two = ({r.fingerprint[8 * i:8 * i + 8]: at for i, at in enumerate(r.positions)}
+                for r in fingerprints(docs).orderBy("doc_id").collect())
+    shared = [(one[mark], two[mark]) for mark in one.keys() & two.keys() if 3000 <= one[mark] <= 3045]
+    assert len(shared) >= 8 and {y - x for x, y in shared} == {12_000}
+
+
 def test_quality_on_held_out_documents(spark):
     # Made-up texts: bad ones shout or hold one of two invented insults.
     chance = random.Random(4)
