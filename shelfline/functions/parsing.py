@@ -44,7 +44,8 @@ def parse_quantity(col: Column | str) -> Column:
     # Whole part and first decimal decide; rounding a shortened decimal would round twice.
     whole = F.coalesce(F.nullif(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1), F.lit("")), F.lit("0")).try_cast("decimal(38,0)")
     up = F.regexp_extract(t, r"\.([0-9])", 1).between("5", "9").cast("int")
-    size = whole + up
+    # All 38 digits may be taken, so the last step can go beyond them.
+    size = F.try_add(whole, up)
     return F.when(t.rlike(DECIMAL_PATTERN), F.when(t.startswith("-"), -size).otherwise(size).try_cast("int"))
 
 

@@ -72,3 +72,18 @@ def exact_auc(scored: DataFrame, score: str, label: str) -> DataFrame:
                (F.col("__rank_sum") - p * (p + 1) / 2.0) / (p * n)).alias("auc"),
         F.coalesce(p, F.lit(0)).cast("long").alias("positives"),
         F.coalesce(n, F.lit(0)).cast("long").alias("negatives"))
+
+
+def forecast_accuracy(forecast: DataFrame, demand: DataFrame) -> DataFrame:
+    """How far a forecast was off, per store and SKU.
+
+    ``forecast`` has a row per pair and ``forecast_date``. A forecast means units on a day
+    with an order, so only days on which the pair has units in ``demand`` count. Pairs
+    without such a day stay, with a null ``mae``; pairs without a forecast are absent.
+    """
+    actual = demand.select("store_id", "sku", F.col("order_date").alias("forecast_date"), "units")
+    counted = F.col("units").isNotNull()
+    return (forecast.join(actual, ["store_id", "sku", "forecast_date"], "left").groupBy("store_id", "sku")
+            .agg(F.count("units").alias("days"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("actual_units"),
+                 F.coalesce(F.sum(F.when(counted, F.col("predicted_units"))), F.lit(0.0)).alias("predicted_units"),
+                 F.avg(F.abs(F.col("units") - F.col("predicted_units"))).alias("mae")))

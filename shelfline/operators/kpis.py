@@ -141,26 +141,26 @@ def kpi_totals(kpis: DataFrame, start=None, end=None) -> DataFrame:
                         F.count(F.lit(1)).alias("days"))
 
 
-def _day_number(date: Column | str) -> Column:
+def day_number(date: Column | str) -> Column:
     """Days since the day before the year 0, kept inside the days that a range can cover."""
     return F.greatest(F.least(F.unix_date(date) + DAYS_TO_EPOCH, F.lit((1 << DAY_LEVELS) - 1)), F.lit(0))
 
 
-def _by_block(daily: DataFrame) -> DataFrame:
+def by_block(daily: DataFrame) -> DataFrame:
     """Each daily row once for every aligned block of 1, 2, 4, ... days that holds it."""
     return (daily.withColumn("__level", F.explode(F.sequence(F.lit(0), F.lit(DAY_LEVELS))))
             .withColumn("__block", F.expr("shiftright(__day, __level)")).drop("__day"))
 
 
-def _ranges_in_blocks(requests: DataFrame) -> DataFrame:
-    """Each distinct range once for every block of the few that exactly tile it.
+def ranges_in_blocks(requests: DataFrame, *keys: str) -> DataFrame:
+    """Each distinct range, with its ``keys``, once for every block of the few that exactly tile it.
 
     A range applies only when both ends are given; otherwise it covers all
     days. Of each size, at most one block lies at either end of a range, so
     even the longest takes about forty, and reversed ranges take none.
     """
     levels = F.sequence(F.lit(0), F.lit(DAY_LEVELS))
-    tiled = (requests.select("__from", "__to").distinct()
+    tiled = (requests.select("__from", "__to", *keys).distinct()
              .withColumn("__level", F.explode(levels))
              # First block that starts inside the range, and the one after the last that ends inside it.
              .withColumn("__a", F.expr("shiftright(__from + shiftleft(1, __level) - 1, __level)"))
@@ -169,15 +169,16 @@ def _ranges_in_blocks(requests: DataFrame) -> DataFrame:
     # A pair of neighbours is left to the next size, so only odd ends remain.
     ends = F.array_compact(F.array(F.when(F.col("__a") % 2 == 1, F.col("__a")),
                                    F.when(F.col("__b") % 2 == 1, F.col("__b") - 1)))
-    return tiled.select("__from", "__to", "__level", F.explode(ends).alias("__block"))
+    return tiled.select("__from", "__to", *keys, "__level", F.explode(ends).alias("__block"))
 
 
-def _with_ends(requests: DataFrame) -> DataFrame:
+def with_ends(requests: DataFrame, *keys: str) -> DataFrame:
+    """The ends of each request's range as day numbers, with its id and ``keys``."""
     both = F.col("range_start").isNotNull() & F.col("range_end").isNotNull()
     return requests.select(
-        "request_id",
-        F.when(both, _day_number("range_start")).otherwise(0).alias("__from"),
-        F.when(both, _day_number("range_end")).otherwise((1 << DAY_LEVELS) - 1).alias("__to"))
+        "request_id", *keys,
+        F.when(both, day_number("range_start")).otherwise(0).alias("__from"),
+        F.when(both, day_number("range_end")).otherwise((1 << DAY_LEVELS) - 1).alias("__to"))
 
 
 def kpi_range_totals(kpis: DataFrame, requests: DataFrame) -> DataFrame:
@@ -186,11 +187,11 @@ def kpi_range_totals(kpis: DataFrame, requests: DataFrame) -> DataFrame:
     Revenue is added up over blocks of days inside the range. Nothing is ever
     subtracted, so a huge amount outside the range can't blur the total.
     """
-    ranges = _with_ends(requests)
-    blocks = (_by_block(kpis.select(_day_number("order_date").alias("__day"), "revenue", "orders"))
+    ranges = with_ends(requests)
+    blocks = (by_block(kpis.select(day_number("order_date").alias("__day"), "revenue", "orders"))
               .groupBy("__level", "__block")
               .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("days")))
-    totals = (_ranges_in_blocks(ranges).join(blocks, ["__level", "__block"]).groupBy("__from", "__to")
+    totals = (ranges_in_blocks(ranges).join(blocks, ["__level", "__block"]).groupBy("__from", "__to")
               .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.sum("days").alias("days")))
     return ranges.join(totals, ["__from", "__to"], "left").select(
         "request_id", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
@@ -210,11 +211,11 @@ def kpi_range_series(kpis: DataFrame, requests: DataFrame, rows: int = 7) -> Dat
     means = [F.struct(F.lag("__day", n).over(by_date).alias("start"),
                       F.avg("revenue").over(by_date.rowsBetween(-n, 0)).alias("mean")).alias(f"__mean{n}")
              for n in range(rows)]
-    daily = _by_block(kpis.withColumn("__day", _day_number("order_date"))
+    daily = by_block(kpis.withColumn("__day", day_number("order_date"))
                       .select("order_date", "revenue", "__day", *means))
-    in_range = _ranges_in_blocks(_with_ends(requests)).join(daily, ["__level", "__block"])
+    in_range = ranges_in_blocks(with_ends(requests)).join(daily, ["__level", "__block"])
     longest = F.coalesce(*[F.when(F.col(f"__mean{n}.start") >= F.col("__from"), F.col(f"__mean{n}.mean"))
                            for n in reversed(range(rows))])
     series = in_range.select("__from", "__to", "order_date", "revenue", longest.alias("revenue_7d_avg"))
-    return _with_ends(requests).join(series, ["__from", "__to"]).select(
+    return with_ends(requests).join(series, ["__from", "__to"]).select(
         "request_id", "order_date", "revenue", "revenue_7d_avg")

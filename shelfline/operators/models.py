@@ -215,6 +215,11 @@ def check_two_classes(labelled: DataFrame, label: str = "churned") -> None:
                          f"found {classes} class(es)")
 
 
+def fit_churn(labelled: DataFrame, rounds: int = CHURN_ROUNDS) -> PipelineModel:
+    """Fit the churn trees on all rows of ``labelled``."""
+    return _churn_pipeline(rounds).fit(labelled)
+
+
 def train_churn(split: DataFrame, rounds: int = CHURN_ROUNDS) -> tuple[PipelineModel, DataFrame]:
     """Fit on in_test = false rows and score the rest; refit on all rows concurrently.
 
@@ -226,8 +231,8 @@ def train_churn(split: DataFrame, rounds: int = CHURN_ROUNDS) -> tuple[PipelineM
     train = split.where(~F.col("in_test"))
     check_two_classes(train)
     with ThreadPoolExecutor(2) as pool:
-        held_out = pool.submit(_churn_pipeline(rounds).fit, train)
-        refit = pool.submit(_churn_pipeline(rounds).fit, split)
+        held_out = pool.submit(fit_churn, train, rounds)
+        refit = pool.submit(fit_churn, split, rounds)
         evaluation_model = held_out.result()
         final = refit.result()
     scored = churn_probability(evaluation_model, split.where(F.col("in_test")))

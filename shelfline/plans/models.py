@@ -135,16 +135,18 @@ def demand_forecast_horizon(spark: SparkSession, folder: str) -> DataFrame:
         "store_id", "sku", "forecast_date", "predicted_units")
 
 
-def forecast_all_pairs(spark: SparkSession, folder: str, active_days: int = 30) -> DataFrame:
-    """Fourteen-day forecast for every pair sold in the last 30 days; written as a table."""
-    model = demand_model(spark, folder)
-    clean = silver(spark, folder)
+def forecast_pairs(model: models.DemandModel, clean: DataFrame, active_days: int = 30) -> DataFrame:
+    """Units on the fourteen days after the latest date of ``clean``, for every pair sold in its last ``active_days`` days."""
     latest = latest_order_date(clean)
     pairs = (clean.where(F.col("order_date") > F.date_sub(latest, active_days))
              .select("store_id", "sku").distinct())
-    forecast = model.predict_for(_horizon(pairs, latest, HORIZON_DAYS), "forecast_date").select(
+    return model.predict_for(_horizon(pairs, latest, HORIZON_DAYS), "forecast_date").select(
         "store_id", "sku", "forecast_date", "predicted_units")
-    return write_table(forecast, FORECAST_TABLE)
+
+
+def forecast_all_pairs(spark: SparkSession, folder: str, active_days: int = 30) -> DataFrame:
+    """Fourteen-day forecast for every pair sold in the last 30 days; written as a table."""
+    return write_table(forecast_pairs(demand_model(spark, folder), silver(spark, folder), active_days), FORECAST_TABLE)
 
 
 # -------------------------------------------------------------------- churn

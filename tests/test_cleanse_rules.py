@@ -74,6 +74,6 @@ def test_rank_counts_invalid_lines_and_nulls(classified):
 
 def test_rounding_is_half_away_from_zero(spark):
     from shelfline.functions.parsing import parse_quantity
-    df = spark.createDataFrame([(v,) for v in ["0.5", "1.5", "2.5", "-2.5", "7.49", "+3", "1.", ".5"]], "q string")
+    df = spark.createDataFrame([(v,) for v in ["0.5", "1.5", "2.5", "-2.5", "7.49", "+3", "1.", ".5", "9" * 38 + ".9"]], "q string")
     got = [r[0] for r in df.select(parse_quantity("q")).collect()]
-    assert got == [1, 2, 3, -3, 7, 3, 1, 1]
+    assert got == [1, 2, 3, -3, 7, 3, 1, 1, None]
