@@ -1,8 +1,8 @@
 """Sampled SentencePiece segmentations that decode to the exact text.
 
-A text is cut at its spaces. For each distinct word the lattice of all ways to
-spell it in vocabulary pieces is filtered forward: every position gets the total
-probability of the ways that lead to it. Going backward from the end, pieces are
+A text is cut before each run of spaces. For each distinct word, with the spaces
+before it, the lattice of all ways to spell it in vocabulary pieces is filtered
+forward: every position gets the total probability of the ways that lead to it. Going backward from the end, pieces are
 then drawn in proportion to the ways through them, which samples whole
 segmentations exactly. The random numbers come from a hash of the row's key and
 of the place in the text, so a row is always segmented alike.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,15 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.text_batches import cut_batches
 from shelfline.sources.tables import read_source
 
 MODEL_FILE = "piece_bpe_32k.model"
-#: Spellings are independent beyond so many characters without a space.
-LONGEST_RUN = 48
 #: Below 1 the sample spreads over more segmentations, above 1 over fewer.
 SHARPNESS = 1.0
 RANK_OFFSET = 10.0
-DOCS_AT_ONCE = 1_000
+#: Texts that are segmented together, and the characters of distinct words whose lattices are held at once.
+#: Only a single longer text, or word, takes more.
+TEXT_BYTES = 3_000_000
+LATTICE_CHARACTERS = 250_000
 SPACE = "▁"
 #: A code point for the text's own U+2581, which stands for a space in pieces.
 OWN_MARK = 0x110000
@@ -61,8 +64,8 @@ class PieceVocabulary:
                 self.texts.append(bytes([value]))
                 continue
             self.texts.append(piece.replace(SPACE, " ").encode())
-            if not (model.is_control(i) or model.is_unknown(i) or SPACE in piece[1:]):
-                pieces[piece] = (i, (RANK_OFFSET - model.get_score(i)) ** -sharpness)
+            if not (model.is_control(i) or model.is_unknown(i) or SPACE in piece.lstrip(SPACE)):
+                pieces[piece] = (i, -sharpness * np.log(RANK_OFFSET - model.get_score(i)))
         self.longest = max(map(len, pieces))
         self.rarest = min(p for _, p in pieces.values())
         # All beginnings of pieces, so that a search stops where no piece goes on.
@@ -73,7 +76,7 @@ class PieceVocabulary:
             hashes[longer] = _extend(hashes[longer], np.array([ord(beginnings[i][n]) for i in longer]))
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        found = [pieces.get(beginnings[i], (-1, 0.0)) for i in order]
+        found = [pieces.get(beginnings[i], (-1, -np.inf)) for i in order]
         self.ids, self.chances = np.array([i for i, _ in found]), np.array([p for _, p in found])
 
 
@@ -86,7 +89,7 @@ class _Numbering(dict):
 
 
 def _edges(characters: np.ndarray, room: np.ndarray, vocabulary: PieceVocabulary) -> tuple[np.ndarray, ...]:
-    """Every piece that fits: its start, end, id and probability."""
+    """Every piece that fits: its start, end, id and log probability."""
     at, hashes, found = np.arange(len(characters)), np.zeros(len(characters), np.uint64), []
     for length in range(1, vocabulary.longest + 1):
         hashes = _extend(hashes, characters[at + length - 1])
@@ -104,7 +107,7 @@ def _edges(characters: np.ndarray, room: np.ndarray, vocabulary: PieceVocabulary
 
 
 def _filter_forward(words: list[str], vocabulary: PieceVocabulary) -> tuple[np.ndarray, ...]:
-    """The lattices of all words in one row of characters, each word after its space.
+    """The lattices of all words in one row of characters, each word after a space.
 
     Node ``i`` lies before character ``i``. Returns for every edge, by end node,
     where it starts, its piece, and its end node less 1 plus the share of the ways
@@ -112,29 +115,33 @@ def _filter_forward(words: list[str], vocabulary: PieceVocabulary) -> tuple[np.n
     """
     characters = np.frombuffer((" " + " ".join(words)).encode("utf-32-le"), np.uint32).copy()
     characters[characters == ord(SPACE)] = OWN_MARK
+    characters[characters == ord(" ")] = ord(SPACE)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
     ends = np.cumsum(lengths)
     starts = ends - lengths
-    characters[starts] = ord(SPACE)
     place = np.arange(len(characters)) - np.repeat(starts, lengths)
-    room = np.minimum(LONGEST_RUN - place % LONGEST_RUN, np.repeat(lengths, lengths) - place)
-    source, end, piece, chance = _edges(characters, room, vocabulary)
+    source, end, piece, chance = _edges(characters, np.repeat(lengths, lengths) - place, vocabulary)
 
-    # All nodes at one distance from the start of their run are reached at once.
-    depth = place[end - 1] % LONGEST_RUN
+    # All nodes at one distance from the start of their word are reached at once. Logarithms bear words of any length.
+    depth = place[end - 1]
     order = np.lexsort((end, depth))
-    ways, into = np.ones(len(characters) + 1), np.empty(len(end))
-    fresh = place[source] % LONGEST_RUN == 0
-    for edges in np.split(order, np.searchsorted(depth[order], np.arange(1, LONGEST_RUN))):
-        if len(edges):
-            into[edges] = np.where(fresh[edges], 1.0, ways[source[edges]]) * chance[edges]
-            first = np.flatnonzero(np.diff(end[edges], prepend=-1))
-            ways[end[edges[first]]] = np.add.reduceat(into[edges], first)
+    ways, into = np.zeros(len(characters) + 1), np.empty(len(end))
+    fresh = place[source] == 0
+    bounds = np.searchsorted(depth[order], np.arange(lengths.max() + 1))
+    for start, stop in zip(bounds, bounds[1:]):
+        edges = order[start:stop]
+        sums = np.where(fresh[edges], 0.0, ways[source[edges]]) + chance[edges]
+        first = np.flatnonzero(np.diff(end[edges], prepend=-1))
+        most = np.maximum.reduceat(sums, first)
+        beyond = np.exp(sums - np.repeat(most, np.diff(np.append(first, len(edges)))))
+        ways[end[edges[first]]] = most + np.log(np.add.reduceat(beyond, first))
+        into[edges] = sums
     order = np.argsort(end, kind="stable")
     source, end, piece = source[order], end[order], piece[order]
-    share = np.cumsum(into[order] / ways[end])
+    parts = np.exp(into[order] - ways[end])
+    share = np.cumsum(parts)
     first = np.flatnonzero(np.diff(end, prepend=-1))
-    share -= np.repeat(share[first] - into[order[first]] / ways[end[first]], np.diff(np.append(first, len(end))))
+    share -= np.repeat(share[first] - parts[first], np.diff(np.append(first, len(end))))
     share = np.minimum(share, 1.0)
     share[np.append(first[1:], len(end)) - 1] = 1.0
     return source, piece, end - 1 + share, starts, ends
@@ -148,29 +155,50 @@ def _uniform(key: np.ndarray, place: np.ndarray, step: int) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(34)).astype(np.float64) / 2.0 ** 30
 
 
+def _words(text: str) -> list[str]:
+    """The text in parts that each follow a space; further spaces stay before their word."""
+    return [part[1:] for part in re.findall(" +[^ ]*", f" {text}")] if "  " in text or text[:1] == " " else text.split(" ")
+
+
+def _portions(words: list[str]) -> Iterator[tuple[int, int]]:
+    """Cut the list where its words reach the characters that a lattice may hold."""
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+    start = 0
+    while start < len(words):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + LATTICE_CHARACTERS, side="right")))
+        yield start, stop
+        start = stop
+
+
 def segment(texts: list[str], keys: np.ndarray, vocabulary: PieceVocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in a row, and the number of ids of each text."""
     numbers = _Numbering()
-    given = [list(map(numbers.__getitem__, text.split(" "))) for text in texts]
+    given = [list(map(numbers.__getitem__, _words(text))) for text in texts]
     words = np.fromiter(map(len, given), np.int64, len(given))
     word = np.fromiter(itertools.chain.from_iterable(given), np.int64, int(words.sum()))
-    source, piece, reach, starts, ends = _filter_forward(list(numbers), vocabulary)
-
-    # Sample backward, a piece of every unfinished word at a time.
     rows = np.repeat(keys.astype(np.uint64), words)
     place = (np.arange(len(word)) - np.repeat(np.cumsum(words) - words, words)).astype(np.uint64)
-    start, node = starts[word], ends[word]
-    at, steps, drawn = np.arange(len(word)), np.zeros(len(word), np.int64), []
-    while len(at):
-        edge = np.searchsorted(reach, node - 1 + _uniform(rows[at], place[at], len(drawn)), side="right")
-        drawn.append((at, piece[edge]))
-        steps[at] += 1
-        node = source[edge]
-        going = node > start[at]
-        at, node = at[going], node[going]
+    steps, drawn, distinct = np.zeros(len(word), np.int64), [], list(numbers)
+    del given, numbers
+    by_word = np.argsort(word, kind="stable")
+    for first, stop in _portions(distinct):
+        source, piece, reach, starts, ends = _filter_forward(distinct[first:stop], vocabulary)
+        at = by_word[slice(*np.searchsorted(word, (first, stop), sorter=by_word))]
+        start, node = starts[word[at] - first], ends[word[at] - first]
+        # Sample backward, a piece of every unfinished word at a time.
+        for step in itertools.count():
+            edge = np.searchsorted(reach, node - 1 + _uniform(rows[at], place[at], step), side="right")
+            drawn.append((at, step, piece[edge].astype(np.int32)))
+            steps[at] += 1
+            node = source[edge]
+            going = node > start
+            if not going.any():
+                break
+            at, start, node = at[going], start[going], node[going]
     last = np.cumsum(steps) - 1
     ids = np.empty(int(steps.sum()), np.int64)
-    for step, (at, pieces) in enumerate(drawn):
+    for at, step, pieces in drawn:
         ids[last[at] - step] = pieces
     return _spell(ids, np.add.reduceat(steps, np.cumsum(words) - words), vocabulary)
 
@@ -212,20 +240,16 @@ def sample_pieces(docs: DataFrame, model_path: str, *, key: str = "doc_id", text
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared.value
-        for whole in batches:
-            for start in range(0, whole.num_rows, DOCS_AT_ONCE):
-                batch = whole.slice(start, DOCS_AT_ONCE)
-                given = batch.column(2).to_pylist()
-                missing = np.array([t is None for t in given])
-                ids, counts = segment([t or "" for t in given], batch.column(1).to_numpy(), pieces)
-                ends = np.concatenate([[0], np.cumsum(counts)])
-                numbers = ids.tolist()
-                exact = [None if t is None else join_pieces(numbers[a:b], pieces) == t
-                         for t, a, b in zip(given, ends, ends[1:])]
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids), mask=pa.array(missing))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), lists, pa.array(np.where(missing, 0, counts), pa.int32()), pa.array(exact, pa.bool_())],
-                    [key, "pieces", "n_pieces", "exact"])
+        for batch in cut_batches(batches, 2, TEXT_BYTES):
+            given = batch.column(2).to_pylist()
+            missing = np.array([t is None for t in given])
+            ids, counts = segment([t or "" for t in given], batch.column(1).to_numpy(), pieces)
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            exact = [None if t is None else join_pieces(ids[a:b].tolist(), pieces) == t for t, a, b in zip(given, ends, ends[1:])]
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids), mask=pa.array(missing))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), lists, pa.array(np.where(missing, 0, counts), pa.int32()), pa.array(exact, pa.bool_())],
+                [key, "pieces", "n_pieces", "exact"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, F.xxhash64(F.lit(seed), F.col(key)), text).mapInArrow(
