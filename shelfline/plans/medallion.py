@@ -80,11 +80,15 @@ def build_silver(bronze: DataFrame, database: str | None = None,
     return silver, rejected
 
 
+def publish_daily_view(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """(Re)publish the daily KPI view over the Silver table of ``database``."""
+    return publish_view(spark, DAILY_KPIS_VIEW.format(silver=qualified(SILVER, database)), DAILY_KPIS, database)
+
+
 def build_gold(silver: DataFrame, database: str | None = None,
                churn_window: int = 45) -> None:
     spark = silver.sparkSession
-    publish_view(spark, DAILY_KPIS_VIEW.format(silver=qualified(SILVER, database)),
-                 DAILY_KPIS, database)
+    publish_daily_view(spark, database)
     run_concurrently(
         lambda: write_table(demand_features(silver), DEMAND, database),
         lambda: write_table(churn_features(silver, churn_window), CHURN_FEATURES, database),
@@ -129,7 +133,7 @@ def built_from(spark: SparkSession, fingerprint: str, names: tuple[str, ...], da
     for name in names:
         if name == DAILY_KPIS:
             if not table_exists(spark, name, database):  # views don't outlive every catalog
-                publish_view(spark, DAILY_KPIS_VIEW.format(silver=qualified(SILVER, database)), DAILY_KPIS, database)
+                publish_daily_view(spark, database)
         elif not (table_exists(spark, name, database)
                   and fingerprint in marks(spark, table_path(spark, name, database), SOURCE_MARK)):
             return False
@@ -189,4 +193,4 @@ def silver_quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
 def daily_kpis_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publish gold_daily_kpis over the Silver table of ``folder`` and return it."""
     ensure_silver(spark, folder)
-    return publish_view(spark, DAILY_KPIS_VIEW.format(silver=qualified(SILVER)), DAILY_KPIS)
+    return publish_daily_view(spark)

@@ -75,6 +75,12 @@ def set_mark(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def marks(spark: SparkSession, folder: str, prefix: str = "") -> set[str]:
     """Names of the marks in ``folder`` that start with ``prefix``, without it."""
     p, fs = _hadoop_path(spark, folder)
