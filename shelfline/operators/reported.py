@@ -36,19 +36,27 @@ def _sums_before(landed: DataFrame, asked: DataFrame, within: list[str], order:
             .where("__asked").drop("__asked"))
 
 
+def sums_before(points: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per range of days and moment, the sums over points on those days that are strictly earlier than the moment.
+
+    ``points`` have ``__day``, ``__at``, ``__landed`` and what is summed, ``revenue`` and ``orders``; ``ranges``
+    have ``__from``, ``__to``, ``__at`` and ``__landed``. ``__landed`` is a coarser ``__at``. Ranges without points are absent.
+    """
+    asked = ranges_in_blocks(ranges, "__at", "__landed")
+    sums = [F.sum(s).alias(s) for s in _SUMS]
+    landed = by_block(points).groupBy(*_CELL, "__at").agg(*sums)
+    days_before = _sums_before(landed.groupBy(*_CELL).agg(*sums), asked, ["__level", "__block"], "__landed")
+    same_day = _sums_before(landed, asked, _CELL, "__at")
+    return (asked.join(days_before, _CELL).unionByName(asked.join(same_day, [*_CELL, "__at"]))
+            .groupBy("__from", "__to", "__at").agg(*sums))
+
+
 def totals_when_asked(silver: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, revenue and orders over the lines in range that had landed before ``requested_at``."""
     ranges = with_ends(requests, "requested_at").withColumns(_landing("requested_at")).drop("requested_at")
-    asked = ranges_in_blocks(ranges, "__at", "__landed")
-    sums = [F.sum(s).alias(s) for s in _SUMS]
     per_day = (silver.groupBy("order_date", "received_at").agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
                .withColumns({"__day": day_number("order_date"), **_landing("received_at")}).drop("order_date", "received_at"))
-    landed = by_block(per_day).groupBy(*_CELL, "__at").agg(*sums)
-    days_before = _sums_before(landed.groupBy(*_CELL).agg(*sums), asked, ["__level", "__block"], "__landed")
-    same_day = _sums_before(landed, asked, _CELL, "__at")
-    found = (asked.join(days_before, _CELL).unionByName(asked.join(same_day, [*_CELL, "__at"]))
-             .groupBy("__from", "__to", "__at").agg(*sums))
-    return ranges.join(found, ["__from", "__to", "__at"], "left").select(
+    return ranges.join(sums_before(per_day, ranges), ["__from", "__to", "__at"], "left").select(
         "request_id", F.coalesce("revenue", F.lit(0.0)).alias("revenue"), F.coalesce("orders", F.lit(0)).cast("long").alias("orders"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import kpis, regions, reported
+from shelfline.operators import activity, kpis, regions, reported
 from shelfline.plans.common import quarantine, silver
 from shelfline.plans.medallion import daily_kpis_view
 from shelfline.sources.tables import read_source
@@ -40,6 +40,11 @@ def reported_kpi_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reported.reported_kpi_audit(silver(spark, folder), read_source(spark, folder, KPI_REQUESTS))
 
 
+def active_store_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores active in each requested range, gained and lost against the equally long period before."""
+    return activity.active_store_changes(silver(spark, folder), read_source(spark, folder, KPI_REQUESTS))
+
+
 def kpi_range_series(spark: SparkSession, folder: str) -> DataFrame:
     """Per request, the daily revenue in range and its in-range 7-row mean."""
     return kpis.kpi_range_series(kpis.daily_kpis(silver(spark, folder)),
