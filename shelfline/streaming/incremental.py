@@ -8,10 +8,14 @@ the same batch twice, therefore replaces exactly what that load wrote and
 never touches earlier rows.
 
 Duplicate ranks span loads: the rank of a line is the number of lines with
-the same order id in earlier loads (kept in a narrow state table of per-load
-id counts) plus its rank inside the load. Ranks inside the load use the same
-skew-aware ranking as the batch build. Only earlier loads are read, so a
-re-run sees the same state.
+the same order id in earlier loads plus its rank inside the load. Counts per id
+are kept load by load, beside a directory of the id blocks that each load holds:
+ids that agree in all but their last characters. A load opens the counts of only
+those earlier loads that share a block with it. As ids are given out in order,
+those are recent ones, so a load costs the same after years as at the start; ids
+without any order only cost more, never a wrong rank. Ranks inside the load use
+the same skew-aware ranking as the batch build. Only earlier loads are read, so
+a re-run sees the same state.
 
 The daily KPI table is kept as per-(date, store) increments written by each
 load; the published view sums them, so late lines simply add to their day.
@@ -32,13 +36,15 @@ from shelfline.operators.ranking import rank_within_key
 from shelfline.concurrency import run_concurrently
 from shelfline.sources.bronze import audit_columns
 from shelfline.sources.tables import ensure_database, path_exists, publish_view, qualified, table_folder
-from shelfline.streaming.state_rank import ranked_stream
 
 LOAD = "_load"
 BRONZE = "bronze_sales"
 SILVER = "silver_sales"
 QUARANTINE = "silver_quarantine"
 ID_LINES = "order_id_lines"
+ID_BLOCKS = "order_id_blocks"
+#: Last characters of an id in which the ids of a block differ.
+BLOCK_TAIL = 4
 DAY_STORE = "daily_store_increments"
 DAILY_KPIS = "gold_daily_kpis"
 
@@ -91,34 +97,38 @@ def _load_batch_id(load_id: int, tag: str) -> str:
     return hashlib.sha1(f"{tag}:{load_id}".encode()).hexdigest()[:12]
 
 
+def _id_blocks(ids: DataFrame) -> DataFrame:
+    return ids.select(F.expr(f"left(order_id, greatest(length(order_id) - {BLOCK_TAIL}, 0))").alias("block")).distinct()
+
+
+def loads_sharing_ids(spark: SparkSession, database: str, load_id: int, ids: DataFrame) -> list[int]:
+    """Loads before ``load_id`` that may hold some of the ids: one number per load comes to the driver."""
+    held = spark.table(qualified(ID_BLOCKS, database)).where(F.col(LOAD) < load_id)
+    return sorted(r[0] for r in held.join(_id_blocks(ids), "block").select(LOAD).distinct().collect())
+
+
 def _prior_lines(spark: SparkSession, database: str, load_id: int,
                  ids: DataFrame) -> DataFrame | None:
     """Lines per order id in loads before ``load_id``, for the ids of this load.
 
-    Only the narrow id-count table is read. Whether the load's ids are
-    broadcast is left to AQE, which decides from their measured size.
+    Only the partitions of loads that may hold such an id are opened. Whether
+    the load's ids are broadcast is left to AQE, which decides from their
+    measured size.
     """
-    if not load_table_exists(spark, ID_LINES, database):
+    if not (load_table_exists(spark, ID_LINES, database) and load_table_exists(spark, ID_BLOCKS, database)):
         return None
     state = (spark.table(qualified(ID_LINES, database))
-             .where(F.col(LOAD) < load_id).select("order_id", "lines"))
+             .where(F.col(LOAD).isin(loads_sharing_ids(spark, database, load_id, ids))).select("order_id", "lines"))
     return (state.join(ids, "order_id")
             .groupBy("order_id").agg(F.sum("lines").alias("__prior")))
 
 
 def merge_load(lines: DataFrame, load_id: int, database: str, tag: str = "load",
                hot_key_rows: int | None = None) -> None:
-    """Merge one load of raw landed lines into the incremental tables.
-
-    When ``lines`` carries ``__stream_rn`` (ranks kept in the streaming state
-    store), those ranks are used as they are; otherwise ranks come from the
-    load itself plus the id counts of earlier loads.
-    """
+    """Merge one load of raw landed lines into the incremental tables."""
     spark = lines.sparkSession
     ensure_database(spark, database)
-    given_rank = "__stream_rn" in lines.columns
-    raw = [c for c in lines.columns if c != LOAD and not c.startswith("__")]
-    lines = lines.select(*raw, *(["__stream_rn"] if given_rank else []))
+    lines = lines.select(*[c for c in lines.columns if c != LOAD and not c.startswith("__")])
     parallelism = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < parallelism:
         # A load from a few large files would otherwise be written and
@@ -127,21 +137,17 @@ def merge_load(lines: DataFrame, load_id: int, database: str, tag: str = "load",
     bronze = audit_columns(lines, batch_id=_load_batch_id(load_id, tag)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_load(bronze.drop("__stream_rn"), BRONZE, database, load_id)
+        _write_load(bronze, BRONZE, database, load_id)
         typed = typed_lines(bronze)
         ids = typed.where(F.col("order_id").isNotNull()).groupBy("order_id") \
             .agg(F.count(F.lit(1)).alias("lines")).persist(StorageLevel.MEMORY_AND_DISK)
-        if given_rank:
-            ranked = typed.withColumn("__local_rn", F.col("__stream_rn")) \
-                .withColumn("__prior", F.lit(0).cast("long"))
+        ranked = rank_within_key(typed, key="order_id", order=list(ARRIVAL_ORDER),
+                                 out="__local_rn", hot_key_rows=hot_key_rows)
+        prior = _prior_lines(spark, database, load_id, ids.select("order_id"))
+        if prior is not None:
+            ranked = ranked.join(prior, "order_id", "left")
         else:
-            ranked = rank_within_key(typed, key="order_id", order=list(ARRIVAL_ORDER),
-                                     out="__local_rn", hot_key_rows=hot_key_rows)
-            prior = _prior_lines(spark, database, load_id, ids.select("order_id"))
-            if prior is not None:
-                ranked = ranked.join(prior, "order_id", "left")
-            else:
-                ranked = ranked.withColumn("__prior", F.lit(None).cast("long"))
+            ranked = ranked.withColumn("__prior", F.lit(None).cast("long"))
         classified = (ranked.withColumn("rn", F.col("__local_rn") + F.coalesce("__prior", F.lit(0)))
                       .withColumn("rejection_reason", rejection_reason())
                       .persist(StorageLevel.MEMORY_AND_DISK))
@@ -153,11 +159,12 @@ def merge_load(lines: DataFrame, load_id: int, database: str, tag: str = "load",
                       .agg(F.sum("revenue").alias("revenue"),
                            F.count(F.lit(1)).alias("orders"),
                            F.sum(F.col("quantity").cast("long")).alias("units")))
-        # The four writes depend only on the persisted classification.
+        # The five writes depend only on the persisted classification.
         run_concurrently(
             lambda: _write_load(clean, SILVER, database, load_id),
             lambda: _write_load(rejected, QUARANTINE, database, load_id),
             lambda: _write_load(ids, ID_LINES, database, load_id),
+            lambda: _write_load(_id_blocks(ids).coalesce(1), ID_BLOCKS, database, load_id),
             lambda: _write_load(increments, DAY_STORE, database, load_id))
         classified.unpersist()
         ids.unpersist()
@@ -183,26 +190,18 @@ def quarantine_table(spark: SparkSession, database: str) -> DataFrame:
 
 def start_ingest_stream(spark: SparkSession, landing: str, schema, database: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, tag: str = "stream",
-                        ranks_in_state_store: bool = False) -> StreamingQuery:
+                        available_now: bool = True, tag: str = "stream") -> StreamingQuery:
     """Stream landed Parquet files into the incremental tables.
 
     The file source hands over files in arrival order; each micro-batch is
     merged by :func:`merge_load` with its batch id as the load id, and the
     checkpoint records finished batches, so a stopped query resumes where it
     left off and a batch interrupted mid-way is re-run idempotently.
-
-    ``ranks_in_state_store`` keeps each order id's line count in the state
-    store (see :mod:`shelfline.streaming.state_rank`) instead of looking the
-    batch's ids up in the table of earlier loads: per-batch work then follows
-    the batch, not the history, at the cost of a Python call per id.
     """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     source = reader.load(landing)
-    if ranks_in_state_store:
-        source = ranked_stream(source)
 
     def _each(batch: DataFrame, batch_id: int) -> None:
         merge_load(batch, batch_id, database, tag=tag)

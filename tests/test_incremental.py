@@ -86,23 +86,24 @@ def test_stream_resumes_from_its_checkpoint(spark, database, tmp_path):
     assert spark.table(f"`{database}`.bronze_sales").agg(F.countDistinct("_load")).first()[0] == 2
 
 
-def test_stream_with_ranks_in_the_state_store(spark, database, tmp_path):
-    schema = spark.createDataFrame([], RAW_SCHEMA).schema
-    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
-    spark.createDataFrame(ROWS[:4], RAW_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
-    q = incremental.start_ingest_stream(spark, f"{landing}/*", schema, database, ckpt,
-                                        ranks_in_state_store=True)
-    q.awaitTermination()
-    spark.createDataFrame(ROWS[4:], RAW_SCHEMA).coalesce(1).write.parquet(f"{landing}/b")
-    q = incremental.start_ingest_stream(spark, f"{landing}/*", schema, database, ckpt,
-                                        ranks_in_state_store=True)
-    q.awaitTermination()
-    s, q_rows = _state(spark, database)
-    batch = classify(audit_columns(spark.createDataFrame(ROWS, RAW_SCHEMA)), hot_key_rows=0)
-    bs = silver_sales(batch).drop("_ingested_at", "_batch_id")
-    bq = silver_quarantine(batch).drop("_ingested_at", "_batch_id")
-    assert s.exceptAll(bs).count() == 0 and bs.exceptAll(s).count() == 0
-    assert q_rows.exceptAll(bq).count() == 0 and bq.exceptAll(q_rows).count() == 0
+def test_loads_open_only_the_counts_they_may_need(spark, database):
+    # Made-up ids in order, as they are given out; each load repeats one id of the load before, and the last one the very first id.
+    rows, n = [], 12
+    for load in range(n):
+        ids = [f"ORD{load * 10_000 + i:012d}" for i in range(5)]
+        ids += [f"ORD{(load - 1) * 10_000:012d}"] if load else []
+        ids += ["ORD000000000000", "odd", ""] if load == n - 1 else []
+        at = T1 + dt.timedelta(days=load)
+        rows.append([(f"f{load}.csv", i, at, order, "2024-07-01", "S1", "K1", "1", "1.0") for i, order in enumerate(ids)])
+        _load(spark, database, rows[-1], load)
+    opened = [incremental.loads_sharing_ids(spark, database, load, spark.createDataFrame([(r[3],) for r in rows[load]], "order_id string"))
+              for load in range(n)]
+    assert opened[0] == [] and opened[1:-1] == [[load - 1] for load in range(1, n - 1)] and opened[-1] == [0, 1, n - 2]
+    s, q = _state(spark, database)
+    batch = classify(audit_columns(spark.createDataFrame(sum(rows, []), RAW_SCHEMA)), hot_key_rows=0)
+    for got, want in ((s, silver_sales(batch)), (q, silver_quarantine(batch))):
+        want = want.drop("_ingested_at", "_batch_id")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_duplicate_report_on_hand_made_lines(spark):
