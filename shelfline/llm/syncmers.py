@@ -66,9 +66,12 @@ def with_next(docs: DataFrame, carried: list[str], *, key: str = "doc_id") -> Da
     """
     rows, low, high = docs.agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
     groups = min(math.ceil((rows or 1) / ROWS_PER_GROUP), MAX_GROUPS)
-    width = max(1, math.ceil(((high or 0) - (low or 0) + 1) / groups))
-    group = F.coalesce(F.floor((F.col(key) - F.lit(low or 0)) / width), F.lit(-1)).cast("long")
-    # At most MAX_GROUPS + 1 rows: the first key of each group and the group before it.
+    low, high = low or 0, high or 0
+    # Whole division keeps the order of keys and, unlike a distance from the lowest, can't leave 64 bits.
+    width = min(max(2, -((low - high - 1) // groups)), 2 ** 63 - 1)
+    below_all = low // width - 1
+    group = F.coalesce(F.expr(f"`{key}` div {width}"), F.lit(below_all)).cast("long")
+    # At most MAX_GROUPS + 3 rows: the first key of each group and the group before it.
     firsts = docs.groupBy(group.alias("_of")).agg(F.max(key).alias("_first"))
     order = Window.orderBy(F.desc("_of"))
     firsts = firsts.withColumn("_lender", F.coalesce(F.lag("_of").over(order), F.min("_of").over(Window.partitionBy())))

@@ -1,9 +1,11 @@
 """Similarity join, fingerprints, quality and link trust on small hand-made tables."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
 
+from shelfline.llm import syncmers
 from shelfline.llm.jaccard_join import choose_bands, jaccard_classes
 from shelfline.llm.link_trust import judge_urls
 from shelfline.llm.site_quality import TextClassifier, judge_quality
@@ -61,6 +63,23 @@ def test_fingerprints_follow_the_text(spark):
     assert fingerprints(docs.limit(0)).count() == 0
 
 
+def test_edits_borrow_from_the_next_document_whatever_the_ids(spark, monkeypatch):
+    monkeypatch.setattr(syncmers, "ROWS_PER_GROUP", 3)
+    chance = random.Random(11)
+    ids = [-2 ** 63, 2 ** 63 - 1, 0, -1, 1] + [chance.randrange(-2 ** 63, 2 ** 63) for _ in range(60)]
+    for some in (ids, list(range(40)), list(range(-9, 9)) + [10 ** 12], [5]):
+        texts = {i: " ".join(words) for i, words in zip(some, _texts(12, len(some), 9))}
+        order = sorted(some, reverse=True)
+        want = {}
+        for i, following in zip(order, order[1:] + order[:1]):
+            half = len(texts[i]) // 2
+            want[i] = hashlib.sha256((texts[i][:len(texts[i]) - half] + texts[following][:half]).encode()).hexdigest()
+        docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+        assert {r.doc_id: r.edited_sha256 for r in fingerprints(docs).collect()} == want
+    odd = spark.createDataFrame([(None, "a b"), (None, "c"), (-2 ** 63, "d e")], "doc_id long, text string")
+    assert fingerprints(odd).count() == 3
+
+
 def test_fingerprints_place_a_short_passage_of_long_texts(spark):
     a, b, passage = _texts(6, 1, 20_000)[0], _texts(7, 1, 20_000)[0], _texts(8, 1, 50)[0]
     a[3000:3000], b[15_000:15_000] = passage, passage
