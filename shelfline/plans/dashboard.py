@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators import activity, kpis, regions, reported
+from shelfline.operators import activity, kpis, regions, reported, revenue_causes
 from shelfline.plans.common import quarantine, silver
 from shelfline.plans.medallion import daily_kpis_view
 from shelfline.sources.tables import read_source
@@ -45,6 +45,11 @@ def active_store_changes(spark: SparkSession, folder: str) -> DataFrame:
     return activity.active_store_changes(silver(spark, folder), read_source(spark, folder, KPI_REQUESTS))
 
 
+def revenue_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue, split into stores, range, volume and price."""
+    return revenue_causes.revenue_change_causes(silver(spark, folder))
+
+
 def kpi_range_series(spark: SparkSession, folder: str) -> DataFrame:
     """Per request, the daily revenue in range and its in-range 7-row mean."""
     return kpis.kpi_range_series(kpis.daily_kpis(silver(spark, folder)),
