@@ -80,10 +80,23 @@ def text_check(statement: str | None) -> bool:
     return m is not None
 
 
-def guarded_session(spark: SparkSession) -> SparkSession:
-    """A session sharing the catalog but unable to read files by path."""
+# Broadcast joins without equal keys go through all pairs without ever noticing that their task was ended.
+# Pairing partitions does notice, as long as it reads the inner rows through its sorter.
+_STOPPABLE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.cartesianProductExec.buffer.in.memory.threshold": "1",
+}
+
+
+def guarded_session(spark: SparkSession, stoppable: bool = False) -> SparkSession:
+    """A session sharing the catalog but unable to read files by path.
+
+    In a ``stoppable`` one, tasks of inner joins end soon after their job was cancelled.
+    """
     session = spark.newSession()
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    for name, value in ({"spark.sql.runSQLOnFiles": "false"} | (_STOPPABLE if stoppable else {})).items():
+        session.conf.set(name, value)
     return session
 
 
@@ -93,7 +106,7 @@ def _analysed_plan(df: DataFrame) -> str:
 
 
 def readonly_sql(spark: SparkSession, text: str | None,
-                 args: list | dict | None = None) -> DataFrame:
+                 args: list | dict | None = None, stoppable: bool = False) -> DataFrame:
     """Run one read-only statement and return its result, or raise.
 
     Raises :class:`RefusedStatement` for anything the page does not allow;
@@ -102,7 +115,7 @@ def readonly_sql(spark: SparkSession, text: str | None,
     statement = normalise_statement(text)
     if not text_check(statement):
         raise RefusedStatement(TEXT_RULE)
-    session = guarded_session(spark)
+    session = guarded_session(spark, stoppable)
     keyword = _PY_KEYWORD.match(statement).group(1).lower()
     if keyword in ("select", "with"):
         probe = session.sql(f"SELECT * FROM ({statement}\n) AS __readonly_probe", args=args)
