@@ -1,14 +1,16 @@
-"""Gold feature questions: demand table, churn sets and store snapshots."""
+"""Gold feature questions: demand table, churn sets, store snapshots and units to purchase."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators import features
+from shelfline.operators import features, purchasing
 from shelfline.plans.common import silver
 from shelfline.plans.medallion import CHURN_FEATURES, CHURN_SCORING, DEMAND, mark_source
 from shelfline.sources.tables import write_table
 
+PURCHASE_FORECAST = "gold_purchase_forecast"
+
 
 def _publish(spark: SparkSession, folder: str, df: DataFrame, name: str) -> DataFrame:
     written = write_table(df, name)
@@ -21,6 +23,11 @@ def demand_features(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, folder, features.demand_features(silver(spark, folder)), DEMAND)
 
 
+def purchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return gold_purchase_forecast: units per SKU for the next 14 days, and a test on the last 14."""
+    return _publish(spark, folder, purchasing.purchase_forecast(silver(spark, folder)), PURCHASE_FORECAST)
+
+
 def churn_features(spark: SparkSession, folder: str, window_days: int = 45) -> DataFrame:
     """Write and return gold_churn_features (labelled training set)."""
     return _publish(spark, folder, features.churn_features(silver(spark, folder), window_days),
