@@ -21,7 +21,7 @@ from shelfline.sources.tables import read_source
 WORDS = 5
 #: Stands before and after the text, below every hash, so that short texts have anchors too.
 EDGE = -(2 ** 63)
-ROWS_PER_GROUP, MAX_GROUPS = 500, 20_000
+ROWS_PER_GROUP, MAX_GROUPS, BORDERS_TOGETHER = 500, 16_384, 128
 
 
 def _let(value: Column, use) -> Column:
@@ -57,21 +57,38 @@ def likeness(one: Column, two: Column) -> Column:
     return F.size(F.array_intersect(one["mark"], two["mark"])) / F.size(F.array_union(one["mark"], two["mark"]))
 
 
+def _places(docs: DataFrame, key: str) -> Column:
+    """Number of a row's group by ascending key: groups of about equally many rows, however the keys are spread.
+
+    Null keys have the group -1, and equal keys share one.
+    """
+    groups = min(math.ceil(docs.count() / ROWS_PER_GROUP), MAX_GROUPS)
+    parts = [n / groups for n in range(1, groups)]
+    found = docs.approxQuantile(key, parts, 1 / (4 * groups)) if parts else []
+    borders = sorted({min(max(int(border), -(2 ** 63)), 2 ** 63 - 1) for border in found})
+    if not borders:
+        return F.when(F.col(key).isNull(), -1).otherwise(0)
+
+    def listed(numbers: list[int]) -> Column:
+        return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+
+    def below(numbers: Column) -> Column:
+        return F.size(F.filter(numbers, lambda border: border < F.col(key)))
+
+    # First among every 128th border, then among those between two of them.
+    start = F.greatest(below(listed(borders[::BORDERS_TOGETHER])) - 1, F.lit(0)) * BORDERS_TOGETHER
+    return F.when(F.col(key).isNull(), -1).otherwise(start + below(F.slice(listed(borders), start + 1, BORDERS_TOGETHER)))
+
+
 def with_next(docs: DataFrame, carried: list[str], *, key: str = "doc_id") -> DataFrame:
     """Add to each document the columns ``carried`` of the next one by descending key, as ``next_<name>``.
 
     The first follows the last. Null keys come last; equal keys follow each other.
-    Documents are cut into groups by key, and each group borrows the first
+    Documents are cut into groups of like size by key, and each group borrows the first
     document of the one that follows, so no task sorts them all.
     """
-    rows, low, high = docs.agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
-    groups = min(math.ceil((rows or 1) / ROWS_PER_GROUP), MAX_GROUPS)
-    low, high = low or 0, high or 0
-    # Whole division keeps the order of keys and, unlike a distance from the lowest, can't leave 64 bits.
-    width = min(max(2, -((low - high - 1) // groups)), 2 ** 63 - 1)
-    below_all = low // width - 1
-    group = F.coalesce(F.expr(f"`{key}` div {width}"), F.lit(below_all)).cast("long")
-    # At most MAX_GROUPS + 3 rows: the first key of each group and the group before it.
+    group = _places(docs, key)
+    # At most MAX_GROUPS + 1 rows: the first key of each group and the group before it.
     firsts = docs.groupBy(group.alias("_of")).agg(F.max(key).alias("_first"))
     order = Window.orderBy(F.desc("_of"))
     firsts = firsts.withColumn("_lender", F.coalesce(F.lag("_of").over(order), F.min("_of").over(Window.partitionBy())))

@@ -80,6 +80,18 @@ def test_edits_borrow_from_the_next_document_whatever_the_ids(spark, monkeypatch
     assert fingerprints(odd).count() == 3
 
 
+def test_groups_of_neighbours_stay_small_however_ids_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(syncmers, "ROWS_PER_GROUP", 10)
+    monkeypatch.setattr(syncmers, "BORDERS_TOGETHER", 8)
+    far = spark.range(3000).union(spark.createDataFrame([(2 ** 62,)], "id long"))
+    for ids in (far, spark.range(3000).selectExpr("xxhash64(id) AS id"), spark.range(3000).selectExpr("id * id * id AS id")):
+        placed = ids.withColumn("place", syncmers._places(ids, "id"))
+        sizes = placed.groupBy("place").agg(F.count("id").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
+        found = sizes.orderBy("place").collect()
+        assert len(found) > 200 and max(r.n for r in found) <= 30
+        assert all(one.high < two.low for one, two in zip(found, found[1:]))
+
+
 def test_fingerprints_place_a_short_passage_of_long_texts(spark):
     a, b, passage = _texts(6, 1, 20_000)[0], _texts(7, 1, 20_000)[0], _texts(8, 1, 50)[0]
     a[3000:3000], b[15_000:15_000] = passage, passage
