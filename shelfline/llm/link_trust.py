@@ -14,6 +14,8 @@ large as the links themselves, however many hosts share a section.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from shelfline.sources.tables import read_source
 #: (host and path, verdict): a rule holds for the host and its subdomains.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 DAMPING = 0.7
-STEPS = 12
+#: Scores are settled when three steps together move no more than this part of them.
+SETTLED = 0.001
 STEPS_PER_TABLE = 3
 BLOCK_ABOVE = 0.5
 LINK = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
@@ -84,25 +87,29 @@ def _shares(links: DataFrame) -> DataFrame:
     return edges.join(totals, ["kind", "src"]).select("kind", "src", "dst", (F.col("links") / F.col("all_links")).alias("share"))
 
 
-def host_trust(links: DataFrame, seeds: DataFrame, *, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+def host_trust(links: DataFrame, seeds: DataFrame, *, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
     """Trust and distrust of every host that a seed reaches.
 
     ``links`` has ``host``, ``target`` and ``links``; ``seeds`` has ``kind``
     (trust or distrust), ``node`` and ``weight``. Each kind adds up to at most 1
-    over all nodes, so the two compare.
+    over all nodes, so the two compare. Each step moves at most ``damping`` times as
+    much as the one before, so the scores settle on any graph.
     """
     work = Workspace(links.sparkSession)
     shares = work.keep(_shares(links), "shares")
     totals = seeds.groupBy("kind").agg(F.sum("weight").alias("all"))
     start = work.keep(seeds.join(totals, "kind").select("kind", "node", (F.col("weight") / F.col("all")).alias("score")), "start")
-    scores = start
-    for step in range(1, steps + 1):
-        passed = (scores.withColumnRenamed("node", "src").join(shares, ["kind", "src"])
-                  .select("kind", F.col("dst").alias("node"), (F.col("score") * F.col("share") * damping).alias("score")))
-        again = start.select("kind", "node", (F.col("score") * (1 - damping)).alias("score"))
-        scores = passed.unionByName(again).groupBy("kind", "node").agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_TABLE == 0:
-            scores = work.keep(scores, f"scores{step}")
+    again = start.select("kind", "node", (F.col("score") * (1 - damping)).alias("score"))
+    scores, moved, table = start, math.inf, 0
+    while moved > settled:
+        before, table = scores, table + 1
+        for _ in range(STEPS_PER_TABLE):
+            passed = (scores.withColumnRenamed("node", "src").join(shares, ["kind", "src"])
+                      .select("kind", F.col("dst").alias("node"), (F.col("score") * F.col("share") * damping).alias("score")))
+            scores = passed.unionByName(again).groupBy("kind", "node").agg(F.sum("score").alias("score"))
+        scores = work.keep(scores, f"scores{table}")
+        change = scores.unionByName(before.withColumn("score", -F.col("score"))).groupBy("kind", "node").agg(F.sum("score").alias("by"))
+        moved = change.agg(F.sum(F.abs("by"))).first()[0] or 0.0
     part = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
     return (scores.where("NOT startswith(node, '/')").groupBy(F.col("node").alias("host"))
             .agg(part("trust").alias("trust"), part("distrust").alias("distrust")))
