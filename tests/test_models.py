@@ -46,6 +46,16 @@ def test_demand_beats_baseline_and_knows_sundays(spark, demand, tmp_path):
     assert [r.predicted_units for r in a] == [r.predicted_units for r in b]
 
 
+def test_trees_read_sums_that_do_not_grow_with_the_rows(demand, monkeypatch):
+    read, fit = [], models.GBTRegressor.fit
+    monkeypatch.setattr(models.GBTRegressor, "fit", lambda self, df: read.append(df.count()) or fit(self, df))
+    rows = models.attach_codes(demand, models.category_codes(demand))
+    one, three = (models.fit_demand(df, None, rounds=2) for df in (rows, rows.union(rows).union(rows)))
+    assert read[0] == read[1] <= 24_000
+    units = [model.predict(rows).agg(F.avg("prediction")).first()[0] for model in (one, three)]
+    assert units[0] == pytest.approx(units[1], rel=0.01)
+
+
 def test_category_codes_are_dense_and_sorted(demand):
     codes = models.category_codes(demand).collect()
     stores = sorted((r.value, r.code) for r in codes if r.kind == "store")
