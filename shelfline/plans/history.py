@@ -32,7 +32,7 @@ def silver_at(spark: SparkSession, folder: str, moment: datetime) -> DataFrame:
 
 def _kept_run(spark: SparkSession, folder: str, table: str, moment: datetime, make: Callable[[], DataFrame]) -> DataFrame:
     """The table that a run at ``moment`` left, made now unless it was made from the same landed files."""
-    name = f"{table}_{moment:%Y%m%d_%H%M%S}"
+    name = f"past_{table}_{moment:%Y%m%d_%H%M%S}"  # not among the current Silver and Gold tables
     if not built_from(spark, source_fingerprint(spark, folder, SALES_LOG), (name,)):
         write_table(make(), name)
         mark_source(spark, folder, (name,))
