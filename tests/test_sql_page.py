@@ -123,6 +123,17 @@ def test_parameters_are_bound_as_values(spark, tables):
     assert injected.first().n == 0
 
 
+def test_statements_of_a_run_share_one_guarded_session(spark, monkeypatch):
+    from shelfline.plans import sql_page as page
+    made, real = [], sql_page.guarded_session
+    monkeypatch.setattr(sql_page, "guarded_session", lambda *a, **b: made.append(1) or real(*a, **b))
+    submissions = spark.createDataFrame([(1, "SELECT 1 AS a"), (2, "SELECT 2 AS a"), (3, "SELECT a FROM parquet.`/x`")],
+                                        "submission_id long, sql_text string")
+    got = sorted((r.submission_id, r.status, r.row) for r in page.answers(spark, submissions).collect())
+    assert got == [(1, "ok", '{"a":1}'), (2, "ok", '{"a":2}'), (3, "error", None)]
+    assert len(made) == 1
+
+
 def test_page_over_a_real_build(spark, sf0001):
     from shelfline.plans import models as model_plans
     from shelfline.plans import sql_page as page
