@@ -56,6 +56,16 @@ def test_trees_read_sums_that_do_not_grow_with_the_rows(demand, monkeypatch):
     assert units[0] == pytest.approx(units[1], rel=0.01)
 
 
+def test_trees_read_few_rows_in_few_tasks(demand, churn, monkeypatch):
+    tasks = []
+    for trees in (models.GBTRegressor, models.GBTClassifier):
+        monkeypatch.setattr(trees, "fit", lambda self, df, fit=trees.fit: tasks.append(df.rdd.getNumPartitions()) or fit(self, df))
+    rows = models.attach_codes(demand, models.category_codes(demand)).repartition(40)
+    models.fit_demand(rows, None, rounds=1)
+    models.fit_churn(churn.repartition(40), rounds=1)
+    assert tasks == [1, 1]
+
+
 def test_category_codes_are_dense_and_sorted(demand):
     codes = models.category_codes(demand).collect()
     stores = sorted((r.value, r.code) for r in codes if r.kind == "store")
