@@ -3,8 +3,8 @@
 The writer quotes every field, doubles embedded quotes and keeps leading and
 trailing white space (Spark's CSV writer trims by default). The reader uses
 the header for names, reads every column as text with no inference, and
-allows quoted fields to span lines. A written file is split by rows across
-many part files, so reading them back stays parallel.
+allows quoted fields to span lines. As such a file is read by one task, exports
+start a new one after a million records.
 """
 
 from __future__ import annotations
@@ -21,10 +21,16 @@ _OPTIONS = {
     "lineSep": "\n",
 }
 
+FILE_ROWS = 1_000_000
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV part files under ``path``, which must not exist."""
+
+def export_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Write ``df`` as header CSV files of at most ``file_rows`` records under ``path``, which must not exist.
+
+    In order of their names the files hold the rows in order of ``df``.
+    """
     (df.write.mode("errorifexists")
+     .option("maxRecordsPerFile", file_rows)
      .options(**_OPTIONS)
      .option("quoteAll", "true")
      .option("ignoreLeadingWhiteSpace", "false")

@@ -1,6 +1,6 @@
 """CSV export and all-text re-import keep every non-empty value exactly."""
 
-from shelfline.sources.csv import export_csv, read_csv_text
+from shelfline.sources.csv import export_csv, read_csv_log, read_csv_text
 
 COLUMNS = ["order_id", "sku", "note"]
 # Made-up values for this test: padding, tabs, no-break spaces, quotes,
@@ -24,6 +24,14 @@ def test_round_trip_keeps_values(spark, tmp_path):
     assert got == want
 
 
+def test_large_exports_are_split_into_files_in_order(spark, tmp_path):
+    df = spark.range(25).coalesce(1).selectExpr("concat('ORD', id) AS order_id")
+    export_csv(df, str(tmp_path / "out"), file_rows=10)
+    back = read_csv_log(spark, str(tmp_path / "out"), ["order_id"]).orderBy("source_file", "line_no").collect()
+    assert len({r.source_file for r in back}) == 3
+    assert [r.order_id for r in back] == [f"ORD{i}" for i in range(25)]
+
+
 def test_export_never_replaces_an_existing_path(spark, tmp_path):
     import pytest
     df = spark.createDataFrame(VALUES[:1], "order_id string, sku string, note string")
