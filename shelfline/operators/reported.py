@@ -44,8 +44,12 @@ def sums_before(points: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     asked = ranges_in_blocks(ranges, "__at", "__landed")
     sums = [F.sum(s).alias(s) for s in _SUMS]
-    landed = by_block(points).groupBy(*_CELL, "__at").agg(*sums)
-    days_before = _sums_before(landed.groupBy(*_CELL).agg(*sums), asked, ["__level", "__block"], "__landed")
+    days = points.groupBy("__day", "__landed").agg(*sums)
+    days_before = _sums_before(by_block(days).groupBy(*_CELL).agg(*sums), asked, ["__level", "__block"], "__landed")
+    # Hours within a day of landing matter only in blocks that some range asks for on that day.
+    wanted = (by_block(days.select("__day", "__landed", F.col("__day").alias("__of")))
+              .join(asked.select(*_CELL).distinct(), _CELL, "left_semi").withColumnRenamed("__of", "__day"))
+    landed = points.join(wanted, ["__day", "__landed"]).groupBy(*_CELL, "__at").agg(*sums)
     same_day = _sums_before(landed, asked, _CELL, "__at")
     return (asked.join(days_before, _CELL).unionByName(asked.join(same_day, [*_CELL, "__at"]))
             .groupBy("__from", "__to", "__at").agg(*sums))
