@@ -24,13 +24,15 @@ _OPTIONS = {
 FILE_ROWS = 1_000_000
 
 
-def export_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+def export_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS, compression: str = "none") -> None:
     """Write ``df`` as header CSV files of at most ``file_rows`` records under ``path``, which must not exist.
 
-    In order of their names the files hold the rows in order of ``df``.
+    In order of their names the files hold the rows in order of ``df``. Both readers here
+    also take files compressed with ``gzip``, which need about a third of the space.
     """
     (df.write.mode("errorifexists")
      .option("maxRecordsPerFile", file_rows)
+     .option("compression", compression)
      .options(**_OPTIONS)
      .option("quoteAll", "true")
      .option("ignoreLeadingWhiteSpace", "false")

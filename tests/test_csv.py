@@ -32,6 +32,14 @@ def test_large_exports_are_split_into_files_in_order(spark, tmp_path):
     assert [r.order_id for r in back] == [f"ORD{i}" for i in range(25)]
 
 
+def test_compressed_exports_read_back_the_same(spark, tmp_path):
+    df = spark.createDataFrame(VALUES, "order_id string, sku string, note string").coalesce(1)
+    export_csv(df, str(tmp_path / "out"), file_rows=4, compression="gzip")
+    assert len(list((tmp_path / "out").glob("*.csv.gz"))) == 2
+    back = read_csv_log(spark, str(tmp_path / "out"), COLUMNS).orderBy("source_file", "line_no").collect()
+    assert [(r.order_id, r.sku, r.note) for r in back] == [(a, b or None, c or None) for a, b, c in VALUES]
+
+
 def test_export_never_replaces_an_existing_path(spark, tmp_path):
     import pytest
     df = spark.createDataFrame(VALUES[:1], "order_id string, sku string, note string")
