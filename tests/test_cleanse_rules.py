@@ -77,3 +77,10 @@ def test_rounding_is_half_away_from_zero(spark):
     df = spark.createDataFrame([(v,) for v in ["0.5", "1.5", "2.5", "-2.5", "7.49", "+3", "1.", ".5", "9" * 38 + ".9"]], "q string")
     got = [r[0] for r in df.select(parse_quantity("q")).collect()]
     assert got == [1, 2, 3, -3, 7, 3, 1, 1, None]
+
+
+def test_dates_are_read_in_both_orders_and_must_exist(spark):
+    from shelfline.functions.parsing import parse_order_date
+    given = ["2024-02-29", " 2024-3-1 ", "29/2/2024", "1/12/2023", "2023-02-29", "31/04/2024", "1/13/2024", "2024-13-01", "05/01/24", "2024-01-05T00"]
+    got = [str(r[0]) for r in spark.createDataFrame([(v,) for v in given], "d string").select(parse_order_date("d")).collect()]
+    assert got == ["2024-02-29", "2024-03-01", "2024-02-29", "2023-12-01", *["None"] * 6]
